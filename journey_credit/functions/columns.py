@@ -28,9 +28,19 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every Unicode whitespace character: tabs and line breaks, the file, group,
+# record and unit separators, the space, next line, no-break space and the
+# other Unicode space and line or paragraph separators.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_text(c: str | Column) -> Column:
     """Strip leading and trailing whitespace, keeping case; null tokens become null."""
-    stripped = F.regexp_replace(col_of(c).cast("string"), EDGE_WHITESPACE, "")
+    stripped = F.trim(col_of(c).cast("string"), F.lit(WHITESPACE))
     missing = (stripped == "") | stripped.isin(*NULL_TOKENS)
     return F.when(~missing, stripped)
 

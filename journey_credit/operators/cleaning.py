@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journey_credit.functions.columns import (
@@ -109,8 +109,13 @@ def check_required_columns(df: DataFrame, required=SOURCE_COLUMNS, what: str = "
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
-    """Drop rows equal in every column, keeping one of each."""
-    return df.dropDuplicates()
+    """Drop rows equal in every column, keeping one of each.
+
+    Rows are hash-partitioned on all columns first and deduplicated after the
+    shuffle: repeats are rare, so combining them map-side would cost a hash
+    table per scan task and save almost nothing.
+    """
+    return df.repartition(*df.columns).dropDuplicates()
 
 
 def prepare_touchpoints(raw: DataFrame) -> DataFrame:
@@ -148,15 +153,19 @@ def _position_key(*payload: str) -> Column:
 def duplicate_id_journeys(prepared: DataFrame) -> DataFrame:
     """Journeys holding a touchpoint_id that occurs on two or more prepared rows anywhere.
 
-    Rows are first combined per (touchpoint_id, journey_id), so a group of
-    copies shrinks to one row before the per-id total is taken.
+    Rows are combined per touchpoint_id map-side (a count and the set of its
+    journeys), so even a touchpoint re-sent a great many times reaches the
+    final aggregate as one small partial row per task.  Rows without an id
+    already break the missing-value rule and are left out.
     """
-    pairs = prepared.groupBy("touchpoint_id", "journey_id").agg(F.count(F.lit(1)).alias("copies"))
-    per_id = Window.partitionBy("touchpoint_id")
+    per_id = (
+        prepared.where(F.col("touchpoint_id").isNotNull())
+        .groupBy("touchpoint_id")
+        .agg(F.count(F.lit(1)).alias("id_rows"), F.collect_set("journey_id").alias("journeys"))
+    )
     return (
-        pairs.withColumn("id_rows", F.sum("copies").over(per_id))
-        .where(F.col("id_rows") >= 2)
-        .select("journey_id")
+        per_id.where(F.col("id_rows") >= 2)
+        .select(F.explode("journeys").alias("journey_id"))
         .distinct()
         .withColumn("has_duplicate_id", F.lit(True))
     )
@@ -184,7 +193,6 @@ def journey_facts(prepared: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_touch_timestamp"),
         F.min(_position_key("customer_id", "channel", "campaign")).alias("first_touch"),
         F.max(_position_key("customer_id", "channel", "campaign")).alias("last_touch"),
-        F.count_distinct("channel").alias("unique_channels"),
         F.sum("conversion_value").alias("conversion_value"),
         F.max(F.when(f("is_conversion") == 1, f("timestamp"))).alias("conversion_timestamp"),
     )
@@ -217,14 +225,22 @@ def valid_journeys(facts: DataFrame) -> DataFrame:
 def clean_touchpoints(prepared: DataFrame, facts: DataFrame) -> DataFrame:
     """Touches of journeys that break no rule, with journey extents and calendar columns."""
     extents = valid_journeys(facts).select(
-        "journey_id",
+        F.col("journey_id").alias("_journey"),
+        F.col("converted").alias("_converted"),
         F.col("rows").alias("touchpoint_count"),
         "first_touch_timestamp",
         "last_touch_timestamp",
     )
-    joined = prepared.join(extents, "journey_id")
+    # Kept journeys never have a null id, so null-safe equality matches the
+    # same rows as plain equality.  It keeps the optimizer from pushing an
+    # inferred "journey_id is not null" filter below the repeat removal,
+    # which would stop the branches reading the prepared rows from sharing
+    # one scan and one shuffle.  ``converted`` is constant within a kept
+    # journey, so it is taken from the journey side: a filter on it then
+    # prunes journeys instead of reaching the landed rows.
+    joined = prepared.join(extents, prepared["journey_id"].eqNullSafe(extents["_journey"]))
     return joined.select(
-        *SOURCE_COLUMNS,
+        *[F.col("_converted").alias(c) if c == "converted" else F.col(c) for c in SOURCE_COLUMNS],
         "touchpoint_count",
         "first_touch_timestamp",
         "last_touch_timestamp",

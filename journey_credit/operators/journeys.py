@@ -75,8 +75,13 @@ def journey_summary(clean: DataFrame, facts: DataFrame, slices: int | None = Non
     """
     kept = valid_journeys(facts)
     paths = journey_paths(clean, slices)
+    channels = (
+        clean.groupBy("journey_id", "channel").count().groupBy("journey_id").agg(
+            F.count("channel").alias("unique_channels")
+        )
+    )
     f = F.col
-    return kept.join(paths, "journey_id", "left").select(
+    return kept.join(paths, "journey_id", "left").join(channels, "journey_id", "left").select(
         "journey_id",
         f("first_touch.customer_id").alias("customer_id"),
         "first_touch_timestamp",
@@ -86,7 +91,7 @@ def journey_summary(clean: DataFrame, facts: DataFrame, slices: int | None = Non
         f("first_touch.campaign").alias("first_campaign"),
         f("last_touch.campaign").alias("last_campaign"),
         f("rows").cast("bigint").alias("touchpoint_count"),
-        f("unique_channels").cast("bigint"),
+        F.coalesce(f("unique_channels"), F.lit(0)).cast("bigint").alias("unique_channels"),
         f("converted").cast("bigint"),
         f("conversion_events").cast("bigint"),
         f("conversion_value"),

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from journey_credit.operators import attribution, cleaning, journeys
+from journey_credit.session import materialize
 from journey_credit.sources.tables import read_touch_raw
 
 
@@ -25,7 +26,9 @@ class TouchStages:
 
     @cached_property
     def prepared(self) -> DataFrame:
-        return cleaning.prepare_touchpoints(self.raw)
+        """Prepared rows, written once: the journey checks, the duplicate-id
+        check and the kept touches all read them."""
+        return materialize(cleaning.prepare_touchpoints(self.raw))
 
     @cached_property
     def facts(self) -> DataFrame:

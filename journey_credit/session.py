@@ -32,6 +32,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written rows.
+
+    Used where several branches of a job read the same intermediate rows: the
+    rows are computed once, every branch reads the written copy, and lineage
+    is cut so a lost executor does not recompute the stages before it.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
