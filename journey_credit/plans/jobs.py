@@ -322,3 +322,32 @@ def table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# Streaming ------------------------------------------------------------------
+
+def _stream_tables(spark: SparkSession, landing_dir: str, root: str | None = None):
+    from journey_credit.streaming.journey_stream import read_touch_stream, run_touch_stream
+
+    folder = root or run_dir(spark, "touch-stream")
+    return run_touch_stream(spark, read_touch_stream(spark, landing_dir), folder)
+
+
+def stream_journey_summary(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Stream landed touch files into the maintained journey summary; the table after all rows."""
+    return _stream_tables(spark, landing_dir, root).table("journey_summary")
+
+
+def stream_touchpoint_credits(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Stream landed touch files into the maintained credit table; the table after all rows."""
+    return _stream_tables(spark, landing_dir, root).table("touchpoint_credits")
+
+
+def stream_channel_summary(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Stream landed touch files and keep the channel summary current; the summary after all rows."""
+    return _stream_tables(spark, landing_dir, root).table("channel_summary")
+
+
+def stream_monthly_trend(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Stream landed touch files and keep the monthly trend current; the trend after all rows."""
+    return _stream_tables(spark, landing_dir, root).table("monthly_trend")

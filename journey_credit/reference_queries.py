@@ -9,6 +9,7 @@ from journey_credit.operators import attribution_sql as a
 from journey_credit.operators import cleaning_sql as c
 from journey_credit.operators import comparison_sql as d
 from journey_credit.operators import reports_sql as r
+from journey_credit.streaming import stream_sql as s
 
 REFERENCE_SQL = {
     "clean_touchpoints": c.CLEAN_TOUCHPOINTS_SQL,
@@ -55,4 +56,8 @@ REFERENCE_SQL = {
     "export_selection": d.EXPORT_SELECTION_SQL,
     "compare_selected_channels": d.COMPARE_SELECTED_CHANNELS_SQL,
     "filter_options": d.FILTER_OPTIONS_SQL,
+    "stream_journey_summary": c.JOURNEY_SUMMARY_SQL,
+    "stream_touchpoint_credits": a.TOUCHPOINT_CREDITS_SQL,
+    "stream_channel_summary": a.CHANNEL_SUMMARY_SQL,
+    "stream_monthly_trend": s.STREAM_MONTHLY_TREND_SQL,
 }
