@@ -3,8 +3,9 @@
 Order of work:
 
 1. prepare the landed rows and check every journey against the input rules;
-2. checkpoint the clean touches to the cluster's checkpoint folder, so the
-   checks and the writes read the same rows without recomputing them;
+2. write the journey facts and clean touches under the cluster's checkpoint
+   folder, so the checks and the writes read the same rows without
+   recomputing them;
 3. run every check (required columns, rows present, attribution input,
    weights, reconciliation) - a failing check raises before anything is written;
 4. write each stage to a fresh run folder with its layout;
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from journey_credit.operators import attribution, cleaning, journeys, quality
 from journey_credit.operators.cleaning import EmptyInputError
-from journey_credit.session import run_dir
+from journey_credit.session import materialize, run_dir
 from journey_credit.sources import storage
 
 
@@ -65,8 +66,8 @@ def run_attribution(spark: SparkSession, raw: DataFrame, output_root: str | None
     prepared = cleaning.prepare_touchpoints(raw)
     if prepared.isEmpty():
         raise EmptyInputError("no landed touchpoints")
-    facts = cleaning.journey_facts(prepared).checkpoint()
-    clean = cleaning.clean_touchpoints(prepared, facts).checkpoint()
+    facts = materialize(cleaning.journey_facts(prepared), "journey-facts")
+    clean = materialize(cleaning.clean_touchpoints(prepared, facts), "clean-touches")
     quarantine = cleaning.quarantined_touchpoints(facts)
     summary_rows = journeys.journey_summary(clean, facts)
     weights = attribution.model_weights(clean, models)

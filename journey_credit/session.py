@@ -32,18 +32,48 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def materialize(df):
-    """Write ``df`` to the checkpoint folder and continue from the written rows.
+def write_stage(df, purpose: str = "stage") -> str:
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint folder; return the folder."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return path
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` as Parquet under the checkpoint folder and continue from the written rows.
 
     Used where several branches of a job read the same intermediate rows: the
     rows are computed once, every branch reads the written copy, and lineage
-    is cut so a lost executor does not recompute the stages before it.
+    is cut so a lost executor does not recompute the stages before it.  A
+    written table rather than ``DataFrame.checkpoint``: a reliable checkpoint
+    of an unpersisted plan runs the plan twice (once for the action, once to
+    write the copy), and stores serialized rows, while a Parquet copy is
+    written in one pass, compressed, and read back with column pruning and
+    filter pushdown by each branch.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_dir(spark))
-    return df.checkpoint(eager=True)
+    return df.sparkSession.read.parquet(write_stage(df, purpose))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def folder_snapshot(spark: SparkSession, path: str) -> tuple:
+    """A cheap fingerprint of a table folder: its qualified path, total bytes,
+    file count and modification time, taken from the file system's summary
+    without listing files through Python."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return (
+        fs.makeQualified(hpath).toString(),
+        summary.getLength(),
+        summary.getFileCount(),
+        fs.getFileStatus(hpath).getModificationTime(),
+    )
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
