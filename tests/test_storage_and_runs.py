@@ -71,3 +71,29 @@ def test_single_csv_export(example, spark, tmp_path):
     path = storage.write_single_csv(s.channel_summary, folder, "linear_attribution.csv", scratch=folder + "/_tmp")
     text = open(path.replace("file:", ""), encoding="utf-8").read().splitlines()
     assert text[0].startswith("model,channel,journeys_touched") and len(text) == 21
+
+
+
+def _last_touch_email_revenue(rows):
+    return sum(r["attributed_revenue"] for r in rows if r["model"] == "Last Touch" and r["channel"] == "Email")
+
+
+def test_jobs_over_a_folder_reuse_stages_until_its_files_change(example, make_raw, spark, tmp_path):
+    from journey_credit.plans import jobs
+
+    folder = str(tmp_path / "landed")
+    example.write.parquet(f"{folder}/touch_raw.parquet")
+    first = jobs.channel_summary(spark, folder).collect()
+    assert sorted(map(tuple, jobs.channel_summary(spark, folder).collect())) == sorted(map(tuple, first))
+    s1, s2 = TouchStages.load(spark, folder), TouchStages.load(spark, folder)
+    assert s1.clean.inputFiles() == s2.clean.inputFiles()
+
+    # A second landed file adds one converted single-touch journey by Email worth 40.
+    loaded = example.first()["loaded_at"]
+    extra = make_raw([["C9", "JZ", "JZ-1", "1", "2025-02-20 00:00:00", "Email", "Newsletter", "Mobile", 1, 1, 40.0, loaded]])
+    extra.write.mode("append").parquet(f"{folder}/touch_raw.parquet")
+    s3 = TouchStages.load(spark, folder)
+    assert s3.clean.inputFiles() != s1.clean.inputFiles()
+    assert s3.journeys.count() == s1.journeys.count() + 1
+    after = jobs.channel_summary(spark, folder).collect()
+    assert _last_touch_email_revenue(after) == pytest.approx(_last_touch_email_revenue(first) + 40.0)
