@@ -111,11 +111,11 @@ def check_required_columns(df: DataFrame, required=SOURCE_COLUMNS, what: str = "
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """Drop rows equal in every column, keeping one of each.
 
-    Rows are hash-partitioned on all columns first and deduplicated after the
-    shuffle: repeats are rare, so combining them map-side would cost a hash
-    table per scan task and save almost nothing.
+    Copies are combined map-side before the shuffle, so a row repeated for a
+    large share of the table reaches its reduce task as at most one copy per
+    map task instead of landing whole on one task.
     """
-    return df.repartition(*df.columns).dropDuplicates()
+    return df.dropDuplicates()
 
 
 def prepare_touchpoints(raw: DataFrame) -> DataFrame:
