@@ -38,6 +38,18 @@ def test_exact_repeat_is_removed(make_raw):
     assert cleaning.cleaning_summary(s.raw, s.facts).first()["duplicates_removed"] == 1
 
 
+
+def test_row_repeated_for_most_of_the_table_keeps_one_copy(make_raw):
+    base = _summary(make_raw, example_rows())
+    rows = example_rows()
+    hot = list(rows[_idx(rows, "JB-2")])
+    rows += [list(hot) for _ in range(3000)]
+    raw = make_raw(rows).repartition(8)
+    s = TouchStages(raw)
+    assert sorted(tuple(r) for r in s.channel_summary.collect()) == base
+    summary = cleaning.cleaning_summary(s.raw, s.facts).first()
+    assert (summary["touchpoints"], summary["duplicates_removed"]) == (9, 3000)
+
 def test_padded_repeat_is_a_duplicate_id(make_raw):
     def change(r):
         copy = list(r[_idx(r, "JA-2")])
