@@ -10,17 +10,23 @@ from journey_credit.testing import rows_match
 BATCH = [n for n in REFERENCE_SQL if not n.startswith("stream_")]
 
 
-@pytest.fixture(scope="module")
-def duck(data_root):
+# sf0.01 is a scaled sample; "odd" is a small copy with nulls, repeated rows and repeated keys.
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_root):
+    path = f"{data_root}/{request.param}"
     con = duckdb.connect()
     for t in ("touch_raw", "journey_archive", "channel_credit_export"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/sf0.01/{t}.parquet')")
-    return con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
+    return path, con
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_job_matches_reference_sql(name, spark, duck, data_root):
+def test_job_matches_reference_sql(name, spark, folder):
+    path, duck = folder
     want = duck.execute(REFERENCE_SQL[name]).fetchall()
-    got = [tuple(r) for r in getattr(jobs, name)(spark, f"{data_root}/sf0.01").collect()]
+    got = [tuple(r) for r in getattr(jobs, name)(spark, path).collect()]
     ok, why = rows_match(got, want)
     assert ok, why
