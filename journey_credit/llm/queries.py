@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from journey_credit.llm.bpe import read_tokenizer, token_digests
 from journey_credit.llm.exact_dedup import exact_duplicates
 from journey_credit.llm.line_dedup import drop_recurring_lines
 from journey_credit.llm.mixing import mixing_plan, times_taken
+from journey_credit.llm.near_dedup import near_duplicates
+from journey_credit.llm.pseudonyms import pseudonymize
+from journey_credit.llm.quality_classifier import classify_quality
+from journey_credit.llm.repetition import repetition_rules
 from journey_credit.llm.sharding import assign_shards
 
 # Mixing: weights of the sources in code-point order, words of the mix as a
@@ -19,6 +26,14 @@ MIX_EPOCHS = 2.0
 # UTF-8 bytes of text in one shard.
 SHARD_BYTES = 128 * 1024 * 1024
 
+# Pseudonyms are only as secret as their key: set CORPUS_PSEUDONYM_KEY for data that leaves your hands.
+PSEUDONYM_KEY = os.environ.get("CORPUS_PSEUDONYM_KEY", "example key").encode()
+
+
+def tokenizer() -> str:
+    """The byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -50,3 +65,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, with no shard over the byte limit."""
     return assign_shards(documents(spark, folder), SHARD_BYTES)
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition counts of every document and whether it passes the rules."""
+    return repetition_rules(documents(spark, folder))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is poor, and whether it is kept."""
+    return classify_quality(documents(spark, folder))
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with personal data replaced by linked pseudonyms."""
+    return pseudonymize(documents(spark, folder), PSEUDONYM_KEY)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its component of near copies, by two-word shingles."""
+    return near_duplicates(documents(spark, folder), shingle_words=2)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text decoded from them."""
+    return token_digests(documents(spark, folder), tokenizer())
