@@ -17,12 +17,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     minima and joins on ids, written down after each round; links never leave
     the executors.  Rows with a null end are ignored.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        links = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        links = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lowest = links.groupBy("a").agg(F.min("b").alias("low"))
         stars = links.join(lowest, "a")
         links = (

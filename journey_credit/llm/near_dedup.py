@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from journey_credit.llm.batches import blocks, ship_library, texts_of
@@ -17,10 +17,6 @@ from journey_credit.session import materialize
 # Documents at a similarity of 0.8 agree in all ROWS places of some band with
 # probability 1 - (1 - 0.8**5)**30, over 0.99999.
 BANDS, ROWS = 30, 5
-# Orders in which a bucket's centre is drawn; more than one, so a document on
-# the rim of a large group meets several others.
-ORDERS = 8
-STAR_ROUNDS = 2
 NOTHING = np.uint64(2**64 - 1)
 
 
@@ -82,11 +78,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     lowered and words split at ASCII white space.  Returns one row per input row: ``doc_id``, ``n_shingles``,
     ``component_id`` (smallest id reachable over links) and ``kept``.
 
-    Equal sets are one node.  Nodes that agree in a band of their sketches share a bucket.
-    A bucket compares its members with one centre, not with each other; where this leaves a bucket in
-    several components, further centres follow, and last the members outside its largest component
-    are compared with all others there.  So no candidate link between components is left out, and a group of
-    near copies costs comparisons in proportion to its size.  Every link is confirmed on the full sets.
+    Equal sets are one node.  Nodes that agree in a band of their sketches
+    share a bucket.  A bucket compares its members with one centre, the member
+    with the fewest shingles that no other candidate has; in a group of near
+    copies that is the text the others were made from.  Where a bucket still
+    holds several components, an exact prefix filter finds the pairs that may
+    link its smaller ones to others: two sets as similar as asked share one of
+    their rarest shingles.  So a large group costs comparisons in proportion
+    to its size, and no link between components is left out.  Every link is
+    confirmed on the full sets.
 
     A text of fewer words is one shingle; null texts and texts without words
     have none and are linked with nothing.  Rows with one ``doc_id`` are one
@@ -121,13 +121,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "near-sets",
     )
 
-    links = None
-    for round_ in range(STAR_ROUNDS + 1):
-        grouped = members if links is None else _split_buckets(members, connected_components(links))
-        pairs = _with_centre(grouped, round_, percent) if round_ < STAR_ROUNDS else _with_everyone(grouped, percent)
-        found = materialize(_confirmed(pairs, sets, percent), "near-links")
-        links = found if links is None else links.unionByName(found)
-    components = connected_components(links).withColumnRenamed("id", "node")
+    members = materialize(_bounded(members, sets), "near-members")
+
+    links = materialize(_confirmed(_with_centre(members, percent), sets, percent), "near-links")
+    components = materialize(connected_components(links), "near-components")
+    more = materialize(_confirmed(_across_components(members, components, sets, percent), sets, percent), "near-links")
+    if not more.isEmpty():
+        components = connected_components(links.unionByName(more))
+    components = components.withColumnRenamed("id", "node")
     component_id = F.coalesce("component", "node", "doc_id")
     return (
         sketched.drop("bands")
@@ -177,47 +178,77 @@ def _set_maker(words: int):
     return make
 
 
-def _split_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of the buckets that still hold several components, with their ``component``."""
-    named = members.drop("component").join(components.withColumnRenamed("id", "node"), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    named = materialize(named, "near-members")
-    split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return named.join(split.where("low < high").select("bucket"), "bucket", "left_semi")
-
-
-def _with_centre(members: DataFrame, round_: int, percent: int) -> DataFrame:
-    """Each member with its bucket's centre: the first one in one of a few hashed orders."""
-    order = F.xxhash64(F.lit(round_), F.pmod("bucket", F.lit(ORDERS)), "node")
-    carried = [c for c in ("component",) if c in members.columns]
-    centres = members.groupBy("bucket").agg(F.min(F.struct(order, "node", "n", *carried)).alias("centre"))
-    return _pairs(
-        members.join(centres, "bucket"),
-        "centre",
-        F.col("component") != F.col("centre.component") if carried else F.lit(True),
-        percent,
+def _bounded(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members with ``own``, how many of their shingles no other candidate has."""
+    own = (
+        sets.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.count(F.lit(1)).alias("n_nodes"), F.min("node").alias("node"))
+        .where("n_nodes = 1")
+        .groupBy("node").agg(F.count(F.lit(1)).alias("own"))
     )
+    return members.join(own, "node", "left").withColumn("own", F.coalesce("own", F.lit(0)))
 
 
-def _with_everyone(members: DataFrame, percent: int) -> DataFrame:
-    """Members outside their bucket's largest component, each with those of other components there."""
-    sizes = members.groupBy("bucket", "component").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("largest"))
-    outside = (
-        members.join(largest, "bucket")
-        .where(F.col("component") != F.col("largest.component"))
-        .select("bucket", F.struct("node", "n", "component").alias("other"))
+def _with_centre(members: DataFrame, percent: int) -> DataFrame:
+    """Each member with its bucket's centre, unless their sizes or own shingles rule a link out."""
+    centres = members.groupBy("bucket").agg(F.min(F.struct("own", "node", "n")).alias("centre"))
+    a, b, n, m = F.col("node"), F.col("centre.node"), F.col("n"), F.col("centre.n")
+    most_shared = F.least(n - F.col("own"), m - F.col("centre.own"))
+    return (
+        members.join(centres, "bucket")
+        .where((a != b) & ((100 + percent) * most_shared >= percent * (n + m)))
+        .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+        .distinct()
     )
-    return _pairs(members.join(outside, "bucket"), "other", F.col("component") != F.col("other.component"), percent)
 
 
-def _pairs(joined: DataFrame, other: str, condition: Column, percent: int) -> DataFrame:
-    """Distinct pairs whose sizes alone allow the similarity."""
-    a, b, n, m = F.col("node"), F.col(f"{other}.node"), F.col("n"), F.col(f"{other}.n")
+def _across_components(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may link components which share a bucket.
+
+    Orders each set by how rare its shingles are.  Of two sets that need k
+    shingles in common, the first common one has at most size - k before it
+    in either set.
+    """
+    named = members.join(components.withColumnRenamed("id", "node"), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    largest = (
+        named.groupBy("bucket", "component").count()
+        .groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("n_components"), F.max(F.struct("count", "component")).alias("largest"))
+        .where("n_components > 1")
+        .select("bucket", F.col("largest.component").alias("largest"))
+    )
+    split = (
+        named.join(largest, "bucket")
+        .groupBy("node", "n", "component")
+        .agg(F.max((F.col("component") != F.col("largest"))).alias("outside"))
+    )
+    shingles = materialize(
+        sets.join(split, "node").select("node", "n", "component", "outside", F.explode("shingles").alias("shingle")),
+        "near-shingles",
+    )
+    common = shingles.groupBy("shingle").count()
+    before = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle")) - 1
+    prefixes = materialize(
+        shingles.join(common, "shingle")
+        .withColumn("before", before)
+        .where((100 * F.col("before") <= (100 - percent) * F.col("n")) & (F.col("count") > 1))
+        .drop("count"),
+        "near-prefixes",
+    )
+    x, y = prefixes.where("outside").alias("x"), prefixes.alias("y")
+    needed = percent * (F.col("x.n") + F.col("y.n"))
+    room = lambda side: (100 + percent) * (F.col(f"{side}.n") - F.col(f"{side}.before")) >= needed
     return (
-        joined.where(condition & (a != b) & (100 * F.least(n, m) >= percent * F.greatest(n, m)))
-        .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+        x.join(
+            y,
+            (F.col("x.shingle") == F.col("y.shingle"))
+            & (F.col("x.component") != F.col("y.component"))
+            & room("x")
+            & room("y"),
+        )
+        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
         .distinct()
     )
 
