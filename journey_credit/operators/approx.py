@@ -1,44 +1,27 @@
 """Approximate distinct-journey counts for very large touch tables.
 
-Counts come from HyperLogLog++ sketches (``approx_count_distinct``), which
-aggregate map-side into fixed-size registers, so no (group, journey) pair is
-ever shuffled.  Groups whose estimate is small are recounted exactly: only
-their touches pass the semi-join, and the list of small groups is tiny, so
-adaptive execution broadcasts it at run time.
+Counts come from theta sketches, which aggregate map-side into a bounded
+number of hashes, so no (group, journey) pair is ever shuffled.  A sketch
+that is not full holds every hash and counts exactly; beyond that the error
+stays well under one percent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journey_credit.functions.columns import rate_pct
 from journey_credit.functions.vocab import MODEL_ORDER
 
-RELATIVE_SD = 0.01
-EXACT_BELOW = 1000
-# Estimates below this are recounted exactly; twice the exact bound leaves a wide margin.
-RECOUNT_BELOW = 2 * EXACT_BELOW
+# A sketch keeps up to 2**17 hashes per group, about 1 MB.
+LOG_ENTRIES = 17
 
 
-def _distinct_with_exact_small(touches: DataFrame, key: str, counted: dict[str, F.Column]) -> DataFrame:
-    """Approximate distinct counts per ``key``, exact where an estimate is below the recount bound."""
-    est = touches.groupBy(key).agg(
-        *[F.approx_count_distinct(c, RELATIVE_SD).alias(name) for name, c in counted.items()]
-    )
-    smallest = F.least(*[F.col(n) for n in counted]) if len(counted) > 1 else F.col(next(iter(counted)))
-    small = est.where(smallest < RECOUNT_BELOW).select(key)
-    exact = (
-        touches.join(small, key, "left_semi")
-        .groupBy(key)
-        .agg(*[F.count_distinct(c).alias(f"_exact_{name}") for name, c in counted.items()])
-    )
-    merged = est.join(exact, key, "left")
-    return merged.select(
-        key, *[F.coalesce(F.col(f"_exact_{n}"), F.col(n)).cast("bigint").alias(n) for n in counted]
-    )
+def _distinct(column: Column | str) -> Column:
+    return F.theta_sketch_estimate(F.theta_sketch_agg(column, LOG_ENTRIES)).cast("bigint")
 
 
 def approx_channel_reach(clean: DataFrame, models: Sequence[str] = MODEL_ORDER) -> DataFrame:
@@ -48,7 +31,7 @@ def approx_channel_reach(clean: DataFrame, models: Sequence[str] = MODEL_ORDER)
     count is computed once per channel and repeated for each model.
     """
     conv = clean.where(F.col("converted") == 1).select("channel", "journey_id")
-    per_channel = _distinct_with_exact_small(conv, "channel", {"journeys_touched_approx": F.col("journey_id")})
+    per_channel = conv.groupBy("channel").agg(_distinct("journey_id").alias("journeys_touched_approx"))
     fan = F.explode(F.array(*[F.lit(m) for m in models])).alias("model")
     return per_channel.select(fan, "channel", "journeys_touched_approx")
 
@@ -56,11 +39,10 @@ def approx_channel_reach(clean: DataFrame, models: Sequence[str] = MODEL_ORDER)
 def approx_assisted_conversion_rate(clean: DataFrame) -> DataFrame:
     """Approximate journeys touching each channel, converted ones, and the rate."""
     touches = clean.select("channel", "journey_id", "converted")
-    counted = {
-        "journeys_touching_channel": F.col("journey_id"),
-        "converted_journeys": F.when(F.col("converted") == 1, F.col("journey_id")),
-    }
-    per = _distinct_with_exact_small(touches, "channel", counted)
+    per = touches.groupBy("channel").agg(
+        _distinct("journey_id").alias("journeys_touching_channel"),
+        _distinct(F.when(F.col("converted") == 1, F.col("journey_id"))).alias("converted_journeys"),
+    )
     return per.select(
         "channel",
         "journeys_touching_channel",

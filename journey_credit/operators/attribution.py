@@ -80,14 +80,21 @@ class Touch:
     age_days: Column
     order: Column
     revenue: Column
-    decay_columns: Mapping[float, Column]
 
-    def time_decay(self, half_life_days: float) -> Column:
-        """Normalised time-decay weight for one of the prepared half-lives."""
-        return self.decay_columns[float(half_life_days)]
+
+@dataclass(frozen=True)
+class Normalized:
+    """A rule that scores each touch; its weight is its share of the journey's scores.
+
+    ``score`` may use the touch's own columns and ``_age_days``, the days from
+    the touch to the journey's last one.  If a journey's scores sum to 0, its
+    touches share equally.
+    """
+
+    score: Column
 
 
-WeightRule = Callable[[Touch], Column]
+WeightRule = Callable[[Touch], Column] | Normalized
 
 
 def first_touch(t: Touch) -> Column:
@@ -103,7 +110,15 @@ def linear(t: Touch) -> Column:
 
 
 def time_decay(half_life_days: float = DEFAULT_HALF_LIFE_DAYS) -> WeightRule:
-    return lambda t: t.time_decay(half_life_days)
+    return Normalized(F.pow(F.lit(0.5), F.col("_age_days") / F.lit(float(half_life_days))))
+
+
+def by_channel(scores: Mapping[str, float]) -> WeightRule:
+    """Scores each touch by its channel; channels that are not listed score 0."""
+    score = F.lit(0.0)
+    for channel, value in scores.items():
+        score = F.when(F.col("channel") == channel, float(value)).otherwise(score)
+    return Normalized(score)
 
 
 def position_based(first_share: float = 0.4, last_share: float = 0.4) -> WeightRule:
@@ -140,18 +155,14 @@ def with_models(extra: Mapping[str, WeightRule], base: Mapping[str, WeightRule]
     return models
 
 
-def _half_lives(models_half_life: Sequence[float]) -> tuple[float, ...]:
-    return tuple(dict.fromkeys(float(h) for h in models_half_life))
-
-
-def credited_touches(clean: DataFrame, half_lives: Sequence[float] = (DEFAULT_HALF_LIFE_DAYS,)) -> DataFrame:
+def credited_touches(clean: DataFrame, scores: Sequence[Column] = ()) -> DataFrame:
     """Touches of converted journeys with the journey facts every model needs.
 
     Adds ``_n``, ``_is_first``, ``_is_last``, ``_age_days``, ``_revenue``,
-    ``_conversion_timestamp`` and one normalised ``_decay_<k>`` per half-life.
+    ``_conversion_timestamp`` and, for each of ``scores``, the touch's share
+    ``_share_<k>`` of its journey's sum.
     Fails, when evaluated, on a converted journey without positive revenue.
     """
-    hl = _half_lives(half_lives)
     key = F.struct("touchpoint_order", "timestamp", "touchpoint_id")
     conv = (
         clean.where(F.col("converted") == 1)
@@ -159,14 +170,13 @@ def credited_touches(clean: DataFrame, half_lives: Sequence[float] = (DEFAULT_HA
         .withColumn("_age_days", days_between("timestamp", "last_touch_timestamp"))
         .withColumn("_key", key)
     )
-    raw_decay = {k: F.pow(F.lit(0.5), F.col("_age_days") / F.lit(h)) for k, h in enumerate(hl)}
     stats = conv.groupBy("journey_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_key").alias("_first_key"),
         F.max("_key").alias("_last_key"),
         F.sum("conversion_value").alias("_value"),
         F.max(F.when(F.col("is_conversion") == 1, F.col("timestamp"))).alias("_conversion_timestamp"),
-        *[F.sum(c).alias(f"_decay_sum_{k}") for k, c in raw_decay.items()],
+        *[F.sum(c).alias(f"_score_sum_{k}") for k, c in enumerate(scores)],
     )
     guarded = stats.withColumn(
         "_revenue",
@@ -183,35 +193,34 @@ def credited_touches(clean: DataFrame, half_lives: Sequence[float] = (DEFAULT_HA
         "_age_days",
         F.col("_revenue").cast("double").alias("_revenue"),
         "_conversion_timestamp",
-        *[(raw_decay[k] / F.col(f"_decay_sum_{k}")).alias(f"_decay_{k}") for k in raw_decay],
+        *[
+            F.when(F.col(f"_score_sum_{k}") == 0, F.lit(1.0) / F.col("_n"))
+            .otherwise(F.try_divide(c, F.col(f"_score_sum_{k}")))
+            .alias(f"_share_{k}")
+            for k, c in enumerate(scores)
+        ],
     )
 
 
-def _touch(half_lives: Sequence[float]) -> Touch:
-    hl = _half_lives(half_lives)
-    return Touch(
-        n=F.col("_n"),
-        is_first=F.col("_is_first"),
-        is_last=F.col("_is_last"),
-        age_days=F.col("_age_days"),
-        order=F.col("touchpoint_order"),
-        revenue=F.col("_revenue"),
-        decay_columns={h: F.col(f"_decay_{k}") for k, h in enumerate(hl)},
-    )
+_TOUCH = {
+    "n": "_n",
+    "is_first": "_is_first",
+    "is_last": "_is_last",
+    "age_days": "_age_days",
+    "order": "touchpoint_order",
+    "revenue": "_revenue",
+}
 
 
-def model_weights(
-    clean: DataFrame,
-    models: Mapping[str, WeightRule] | None = None,
-    half_lives: Sequence[float] = (DEFAULT_HALF_LIFE_DAYS,),
-) -> DataFrame:
+def model_weights(clean: DataFrame, models: Mapping[str, WeightRule] | None = None) -> DataFrame:
     """Credited touches with one weight column ``_w<k>`` per model, in the order of ``models``."""
-    models = models if models is not None else builtin_models()
-    touches = credited_touches(clean, half_lives)
-    t = _touch(half_lives)
-    return touches.select(
-        "*", *[rule(t).cast("double").alias(f"_w{k}") for k, rule in enumerate(models.values())]
-    )
+    rules = list((models if models is not None else builtin_models()).values())
+    normalized = [rule for rule in rules if isinstance(rule, Normalized)]
+    touches = credited_touches(clean, [rule.score for rule in normalized])
+    touch = Touch(**{name: F.col(column) for name, column in _TOUCH.items()})
+    shares = iter(F.col(f"_share_{k}") for k in range(len(normalized)))
+    weights = [next(shares) if isinstance(rule, Normalized) else rule(touch) for rule in rules]
+    return touches.select("*", *[w.cast("double").alias(f"_w{k}") for k, w in enumerate(weights)])
 
 
 def _fan_out(models: Mapping[str, WeightRule], fields: Callable[[int], list[Column]]) -> Column:
@@ -227,7 +236,7 @@ def touchpoint_credits(
 ) -> DataFrame:
     """One credit row per (touch, model) for every touch of a converted clean journey."""
     models = models if models is not None else builtin_models(half_life_days)
-    wide = model_weights(clean, models, (half_life_days,))
+    wide = model_weights(clean, models)
     credits = wide.select(
         *TOUCH_COLUMNS,
         "_revenue",
@@ -295,7 +304,7 @@ def channel_summary(
 ) -> DataFrame:
     """Credit per (model, channel) with shares of the model total and a dense revenue rank."""
     models = models if models is not None else builtin_models(half_life_days)
-    return channel_summary_from_weights(model_weights(clean, models, (half_life_days,)), models)
+    return channel_summary_from_weights(model_weights(clean, models), models)
 
 
 def channel_summary_from_credits(credits: DataFrame) -> DataFrame:
@@ -326,8 +335,10 @@ def device_credit_by_model(clean: DataFrame, models: Mapping[str, WeightRule] |
                     "attributed_conversions", "attributed_revenue", "revenue_share")
 
 
-def monthly_channel_credit(clean: DataFrame, models: Mapping[str, WeightRule] | None = None) -> DataFrame:
-    """Credit per (conversion month of the journey, model, channel)."""
+def monthly_credit(
+    clean: DataFrame, keys: Sequence[str] = ("channel",), models: Mapping[str, WeightRule] | None = None
+) -> DataFrame:
+    """Credit per conversion month of the journey, model and ``keys`` of the touch."""
     models = models if models is not None else builtin_models()
     wide = model_weights(clean, models).withColumn(
         "conversion_month", F.date_format("_conversion_timestamp", "yyyy-MM")
@@ -336,22 +347,21 @@ def monthly_channel_credit(clean: DataFrame, models: Mapping[str, WeightRule] |
     for k in range(len(models)):
         sums.append(F.sum(f"_w{k}").alias(f"_c{k}"))
         sums.append(F.sum(F.col(f"_w{k}") * F.col("_revenue")).alias(f"_r{k}"))
-    grouped = wide.groupBy("conversion_month", "channel").agg(*sums)
+    grouped = wide.groupBy("conversion_month", *keys).agg(*sums)
     return grouped.select(
         "conversion_month",
-        "channel",
+        *keys,
         _fan_out(
             models,
             lambda k: [F.col(f"_c{k}").alias("attributed_conversions"), F.col(f"_r{k}").alias("attributed_revenue")],
         ),
-    ).select("conversion_month", "model", "channel", "attributed_conversions", "attributed_revenue")
+    ).select("conversion_month", "model", *keys, "attributed_conversions", "attributed_revenue")
 
 
 def half_life_sweep(clean: DataFrame, half_lives: Sequence[float] = (1.0, 3.0, 7.0, 14.0, 30.0)) -> DataFrame:
     """Channel credit under time decay for several half-lives, with a dense revenue rank per half-life."""
-    hl = _half_lives(half_lives)
-    models = {f"{h}": time_decay(h) for h in hl}
-    wide = model_weights(clean, models, hl)
+    hl = tuple(dict.fromkeys(float(h) for h in half_lives))
+    wide = model_weights(clean, {f"{h}": time_decay(h) for h in hl})
     sums = []
     for k in range(len(hl)):
         sums.append(F.sum(f"_w{k}").alias(f"_c{k}"))

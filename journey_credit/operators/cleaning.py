@@ -153,19 +153,16 @@ def _position_key(*payload: str) -> Column:
 def duplicate_id_journeys(prepared: DataFrame) -> DataFrame:
     """Journeys holding a touchpoint_id that occurs on two or more prepared rows anywhere.
 
-    Rows are combined per touchpoint_id map-side (a count and the set of its
-    journeys), so even a touchpoint re-sent a great many times reaches the
-    final aggregate as one small partial row per task.  Rows without an id
-    already break the missing-value rule and are left out.
+    Rows are counted per (touchpoint_id, journey_id), then per touchpoint_id.
+    Both counts combine map-side and hold no lists, so an id that a great many
+    journeys share stays a number per task.  Rows without an id already break
+    the missing-value rule and are left out.
     """
-    per_id = (
-        prepared.where(F.col("touchpoint_id").isNotNull())
-        .groupBy("touchpoint_id")
-        .agg(F.count(F.lit(1)).alias("id_rows"), F.collect_set("journey_id").alias("journeys"))
-    )
+    pairs = prepared.where(F.col("touchpoint_id").isNotNull()).groupBy("touchpoint_id", "journey_id").count()
+    repeated = pairs.groupBy("touchpoint_id").agg(F.sum("count").alias("id_rows")).where("id_rows >= 2")
     return (
-        per_id.where(F.col("id_rows") >= 2)
-        .select(F.explode("journeys").alias("journey_id"))
+        pairs.join(repeated.select("touchpoint_id"), "touchpoint_id", "left_semi")
+        .select("journey_id")
         .distinct()
         .withColumn("has_duplicate_id", F.lit(True))
     )
@@ -218,6 +215,20 @@ def quarantined_touchpoints(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("rule").isNotNull()).select("journey_id", "rows", "rule")
 
 
+def quarantine_by_channel(prepared: DataFrame, facts: DataFrame) -> DataFrame:
+    """Prepared rows and distinct journeys set aside, per channel and first broken rule."""
+    broken = facts.where(F.col("rule").isNotNull() & F.col("journey_id").isNotNull()).select("journey_id", "rule")
+    rows = prepared.select("channel", "journey_id")
+    of_journeys = rows.join(broken, "journey_id").select("channel", "rule", "journey_id")
+    without_id = rows.where(F.col("journey_id").isNull()).select("channel", F.lit("missing_value").alias("rule"), "journey_id")
+    return (
+        of_journeys.unionByName(without_id)
+        .groupBy("channel", "rule", "journey_id").count()
+        .groupBy("channel", "rule")
+        .agg(F.sum("count").alias("rows"), F.count("journey_id").alias("journeys"))
+    )
+
+
 def valid_journeys(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("rule").isNull())
 
@@ -231,14 +242,9 @@ def clean_touchpoints(prepared: DataFrame, facts: DataFrame) -> DataFrame:
         "first_touch_timestamp",
         "last_touch_timestamp",
     )
-    # Kept journeys never have a null id, so null-safe equality matches the
-    # same rows as plain equality.  It keeps the optimizer from pushing an
-    # inferred "journey_id is not null" filter below the repeat removal,
-    # which would stop the branches reading the prepared rows from sharing
-    # one scan and one shuffle.  ``converted`` is constant within a kept
-    # journey, so it is taken from the journey side: a filter on it then
-    # prunes journeys instead of reaching the landed rows.
-    joined = prepared.join(extents, prepared["journey_id"].eqNullSafe(extents["_journey"]))
+    # ``converted`` is constant within a kept journey, so it is taken from the
+    # journey side: a filter on it then prunes journeys.
+    joined = prepared.join(extents, prepared["journey_id"] == extents["_journey"])
     return joined.select(
         *[F.col("_converted").alias(c) if c == "converted" else F.col(c) for c in SOURCE_COLUMNS],
         "touchpoint_count",

@@ -124,6 +124,18 @@ def select_channels(summary: DataFrame, model: str | None = None, channels: Sequ
     return picked.select(*SUMMARY_COLUMNS)
 
 
+def selection_chart_order(selection: DataFrame) -> DataFrame:
+    """The selection as two bar charts show it: by revenue ascending and by conversions descending."""
+    charts = F.array(
+        F.struct(F.lit("revenue").alias("chart"), F.col("attributed_revenue").alias("value")),
+        F.struct(F.lit("conversions").alias("chart"), F.col("attributed_conversions").alias("value")),
+    )
+    ascending = F.when(F.col("chart") == "revenue", F.col("value")).otherwise(-F.col("value"))
+    position = F.row_number().over(Window.partitionBy("chart").orderBy(ascending, "channel"))
+    bars = selection.select("channel", F.inline(charts))
+    return bars.select("chart", position.cast("bigint").alias("position"), "channel", "value").orderBy("chart", "position")
+
+
 def require_rows(selection: DataFrame) -> DataFrame:
     """Fail when a selection matches nothing (one small action)."""
     if selection.isEmpty():

@@ -7,21 +7,25 @@ a write, which they perform before returning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journey_credit.operators import approx, attribution, comparison, propensity, quality, reports
-from journey_credit.operators.cleaning import check_required_columns
+from journey_credit.operators.cleaning import EmptyInputError, check_required_columns, normalize_headers
 from journey_credit.plans import attribution_run as run
 from journey_credit.plans.stages import TouchStages
-from journey_credit.session import run_dir
+from journey_credit.session import checkpoint_dir, materialize, run_dir
 from journey_credit.sources import storage
 from journey_credit.sources.summary_reader import read_channel_summary as validated_summary
 from journey_credit.sources.tables import read_channel_credit_export, read_journey_archive
 
 
+LOG = logging.getLogger(__name__)
+
+
 def _stages(spark: SparkSession, data_dir: str) -> TouchStages:
     return TouchStages.load(spark, data_dir)
 
@@ -31,7 +35,11 @@ def _stages(spark: SparkSession, data_dir: str) -> TouchStages:
 def clean_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, trimmed touches of journeys that break no input rule, with journey extents."""
     s = _stages(spark, data_dir)
-    check_required_columns(s.raw)
+    check_required_columns(normalize_headers(s.raw))
+    if s.raw.isEmpty():
+        raise EmptyInputError("no landed touchpoints")
+    for rule in quality.validate_raw(s.raw).collect():
+        LOG.info("landed touchpoints: %s", rule)
     return s.clean
 
 
@@ -40,6 +48,14 @@ def quarantined_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stages(spark, data_dir).quarantine
 
 
+def quarantine_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and journeys that cleaning sets aside, per channel and first broken rule."""
+    from journey_credit.operators.cleaning import quarantine_by_channel as by_channel
+
+    s = _stages(spark, data_dir)
+    return by_channel(s.prepared, s.facts)
+
+
 def journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per clean journey, including the full channel path."""
     return _stages(spark, data_dir).journeys
@@ -56,13 +72,20 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Attribution ----------------------------------------------------------------
 
 def touchpoint_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit rows per (touch, model) of every converted clean journey."""
-    return _stages(spark, data_dir).credits
+    """Credit rows per (touch, model) of every converted clean journey, written once the checks pass."""
+    s = _stages(spark, data_dir)
+    return _checked(s.clean, s.credits)
+
+
+def _checked(clean: DataFrame, credits: DataFrame) -> DataFrame:
+    """Refuse input that can't be credited and credits that don't add up; write the others and read them back."""
+    run.check_attribution(clean, credits)
+    return materialize(credits, "touchpoint-credits")
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit per (model, channel) with shares and a dense revenue rank."""
-    return _stages(spark, data_dir).channel_summary
+    """Credit per (model, channel) with shares and a dense revenue rank, as a written table."""
+    return materialize(_stages(spark, data_dir).channel_summary, "channel-summary")
 
 
 def campaign_credit_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +97,16 @@ def device_credit_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attribution.monthly_channel_credit(_stages(spark, data_dir).clean)
+    return attribution.monthly_credit(_stages(spark, data_dir).clean)
 
 
-def half_life_sweep(spark: SparkSession, data_dir: str, half_lives: Sequence[float] = (1.0, 3.0, 7.0, 14.0, 30.0)) -> DataFrame:
-    return attribution.half_life_sweep(_stages(spark, data_dir).clean, half_lives)
+def campaign_monthly_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit per model, channel and campaign for each month in which the credited journeys converted."""
+    return attribution.monthly_credit(_stages(spark, data_dir).clean, ("channel", "campaign"))
 
 
-def _every_touch(t: attribution.Touch):
-    return F.lit(1.0)
+def half_life_sweep(spark: SparkSession, data_dir: str, half_lives: Sequence[float] = (1.0, 3.0, 7.0, 14.0, 30.0)) -> DataFrame:
+    return attribution.half_life_sweep(_stages(spark, data_dir).clean, half_lives)
 
 
 def _closing_half(t: attribution.Touch):
@@ -100,6 +124,24 @@ def custom_model_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.touchpoint_credits(_stages(spark, data_dir).clean, models)
 
 
+CHANNEL_STRENGTH = {
+    "Paid Search": 0.35,
+    "Organic Search": 0.28,
+    "Paid Social": 0.20,
+    "Organic Social": 0.12,
+    "Email": 0.38,
+    "Display": 0.10,
+    "Referral": 0.32,
+    "Direct": 0.40,
+}
+
+
+def channel_strength_credits(spark: SparkSession, data_dir: str, scores: Mapping[str, float] = CHANNEL_STRENGTH) -> DataFrame:
+    """Credits under a model that shares each conversion by the strength of the touched channels."""
+    clean = _stages(spark, data_dir).clean
+    return _checked(clean, attribution.touchpoint_credits(clean, {"Channel Strength": attribution.by_channel(scores)}))
+
+
 # Checks ---------------------------------------------------------------------
 
 def validate_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +234,8 @@ def approx_assisted_conversion_rate(spark: SparkSession, data_dir: str) -> DataF
 # Cross-model comparison ------------------------------------------------------
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comparison.model_comparison(_stages(spark, data_dir).channel_summary)
+    """Attributed revenue of every channel under every model, as a written table."""
+    return materialize(comparison.model_comparison(_stages(spark, data_dir).channel_summary), "model-comparison")
 
 
 def average_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,6 +288,12 @@ def compare_selected_channels(spark: SparkSession, data_dir: str, channels: Sequ
     return comparison.compare_selected_channels(_export(spark, data_dir), channels)
 
 
+def selection_chart_order(spark: SparkSession, data_dir: str, model: str | None = None,
+                          channels: Sequence[str] | None = None) -> DataFrame:
+    """The selection in the order of its two bar charts."""
+    return comparison.selection_chart_order(select_channels(spark, data_dir, model, channels))
+
+
 def top_selected_channel(spark: SparkSession, data_dir: str, model: str | None = None,
                          channels: Sequence[str] | None = None) -> DataFrame:
     return comparison.top_selected_channel(select_channels(spark, data_dir, model, channels))
@@ -269,9 +318,9 @@ def export_selection(spark: SparkSession, data_dir: str, model: str | None = Non
     """Write the selection as ``<model>_attribution.csv`` and return the rows read back from it."""
     selection = select_channels(spark, data_dir, model, channels)
     chosen = model or selection.select("model").first()["model"]
-    out = folder or run_dir(spark, "export")
+    out = folder or f"{checkpoint_dir(spark)}/exports"
     name = comparison.export_file_name(chosen)
-    path = storage.write_single_csv(selection, out, name, scratch=f"{out}/_staging-{name}")
+    path = storage.write_single_csv(selection, out, name, scratch=run_dir(spark, "export"))
     return storage.read_stage_csv(spark, path, selection.schema)
 
 

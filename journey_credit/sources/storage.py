@@ -44,6 +44,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+# Texts come back as they were: edge white space stays, quotes are doubled
+# inside quoted fields, and a quoted line break does not end its row.
+CSV_TEXT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headed touchpoint CSV read as text and bound by (normalised) header name.
 
@@ -51,7 +63,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     if not path_exists(spark, path):
         raise MissingInputsError(f"missing input: {path}")
-    df = normalize_headers(spark.read.csv(path, header=True, escape='"', inferSchema=False))
+    df = normalize_headers(spark.read.csv(path, **CSV_TEXT))
     check_required_columns(df)
     if df.isEmpty():
         raise EmptyInputError(f"no rows in {path}")
@@ -72,7 +84,7 @@ def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType, require
     """
     if not path_exists(spark, path):
         raise MissingInputsError(f"missing input: {path}")
-    df = normalize_headers(spark.read.csv(path, header=True, escape='"'))
+    df = normalize_headers(spark.read.csv(path, **CSV_TEXT))
     check_required_columns(df, [f.name for f in schema.fields], what=path)
     if require_rows and df.isEmpty():
         raise EmptyInputError(f"no rows in {path}")
@@ -90,8 +102,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with headed UTF-8 CSV part files."""
     (
         df.write.mode("overwrite")
-        .option("header", True)
-        .option("encoding", "UTF-8")
+        .options(**{k: v for k, v in CSV_TEXT.items() if k != "multiLine"})
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
