@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from journey_credit.llm.text import SPACE, WORD, text_or_empty
+from journey_credit.llm.text import text_or_empty
 from journey_credit.session import materialize
 
 
@@ -60,10 +60,12 @@ def drop_recurring_lines(
 
 def _lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
     """One row per line of enough tokens: where it is, its tokens, a key for them and its leaf of the tree."""
+    # Splitting at a plain space is several times cheaper than at a pattern.
+    spaced = F.regexp_replace(text_or_empty(), r"[\x09\x0B-\x0D]", " ")
     lines = docs.where("doc_id is not null").select(
-        "doc_id", F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "text")
+        "doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "text")
     )
-    tokens = lines.select("doc_id", "line_no", F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1)).alias("tokens"))
+    tokens = lines.select("doc_id", "line_no", F.array_remove(F.split("text", " "), "").alias("tokens"))
     leading = F.transform(F.slice("tokens", 1, depth), _masked)
     return tokens.where(F.size("tokens") >= min_tokens).select(
         "doc_id",
