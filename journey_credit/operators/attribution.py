@@ -15,11 +15,8 @@ A credit row carries ``attributed_conversions = weight`` and
 ``attributed_revenue = weight * journey revenue``; zero weights are kept.
 
 Plan shape: one aggregate per journey (count, first and last position,
-revenue, decay sums) and one join back on ``journey_id``.  The touches reach
-that aggregate already partitioned by journey when they come from
-:func:`journey_credit.operators.cleaning.clean_touchpoints`, so neither the
-aggregate nor the join adds a shuffle; the model fan-out (``inline``) comes
-last, after every shuffle.  Summaries aggregate one weight column per model
+revenue, decay sums) and one join back on ``journey_id``; the model fan-out
+(``inline``) comes last, after every shuffle.  Summaries aggregate one weight column per model
 and fan out afterwards, so the distinct-journey counts shuffle each
 (channel, journey) pair once rather than once per model.
 """
@@ -307,18 +304,27 @@ def channel_summary(
     return channel_summary_from_weights(model_weights(clean, models), models)
 
 
-def channel_summary_from_credits(credits: DataFrame) -> DataFrame:
-    """The same summary computed from long credit rows (any model names)."""
-    per_model = credits.groupBy("model", "channel").agg(
+def channel_totals(credits: DataFrame, *keys: str) -> DataFrame:
+    """Distinct journeys, touches and credit per (*keys, model, channel) of long credit rows."""
+    return credits.groupBy(*keys, "model", "channel").agg(
         F.count_distinct("journey_id").alias("journeys_touched"),
         F.count(F.lit(1)).alias("touchpoints"),
         F.sum("attributed_conversions").alias("attributed_conversions"),
         F.sum("attributed_revenue").alias("attributed_revenue"),
     )
-    shared = _model_totals(["channel"], per_model)
+
+
+def channel_summary_from_totals(totals: DataFrame) -> DataFrame:
+    """Shares and ranks for one row of totals per (model, channel)."""
+    shared = _model_totals(["channel"], totals)
     return shared.withColumn("channel_rank", revenue_rank(shared)).select(*SUMMARY_COLUMNS)
 
 
+def channel_summary_from_credits(credits: DataFrame) -> DataFrame:
+    """The same summary computed from long credit rows (any model names)."""
+    return channel_summary_from_totals(channel_totals(credits))
+
+
 def campaign_credit_by_model(clean: DataFrame, models: Mapping[str, WeightRule] | None = None) -> DataFrame:
     """Credit per (model, channel, campaign) with the campaign's share of the model's revenue."""
     models = models if models is not None else builtin_models()

@@ -3,12 +3,13 @@
 Order of work:
 
 1. prepare the landed rows and check every journey against the input rules;
-2. write the journey facts and clean touches under the cluster's checkpoint
-   folder, so the checks and the writes read the same rows without
-   recomputing them;
+2. write the prepared rows, journey facts, clean touches and credits under the
+   cluster's checkpoint folder, so the checks and the writes read the same
+   rows without recomputing them;
 3. run every check (required columns, rows present, attribution input,
    weights, reconciliation) - a failing check raises before anything is written;
-4. write each stage to a fresh run folder with its layout;
+4. write each stage with its layout to a fresh folder of the warehouse, which
+   outlives the checkpoint folder;
 5. point the catalog names at the new folders.
 
 Earlier published tables are untouched until step 5, so a failed run leaves
@@ -17,6 +18,7 @@ them as they were, and a rerun after a stop publishes complete tables again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from journey_credit.operators import attribution, cleaning, journeys, quality
 from journey_credit.operators.cleaning import EmptyInputError
-from journey_credit.session import materialize, run_dir
+from journey_credit.session import materialize
 from journey_credit.sources import storage
 
 
@@ -36,7 +38,8 @@ class AttributionCheckError(quality.ValidationError):
 class RunResult:
     run_folder: str
     paths: dict[str, str]
-    counts: DataFrame
+    source_rows: dict[str, int]
+    counts: DataFrame | None
     channel_summary: DataFrame
 
 
@@ -59,24 +62,29 @@ def check_attribution(clean: DataFrame, credits: DataFrame, atol: float = 1e-8,
         raise AttributionCheckError("credited totals do not reconcile for models: " + ", ".join(r["model"] for r in bad))
 
 
+def new_output_folder(spark: SparkSession) -> str:
+    """A fresh folder in the warehouse for the tables of one run."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/attribution-runs/{uuid.uuid4().hex}"
+
+
 def run_attribution(spark: SparkSession, raw: DataFrame, output_root: str | None = None,
                     models: dict | None = None, publish: bool = True) -> RunResult:
     """Clean, roll up, credit and summarise ``raw``; check everything, then write and publish."""
     models = models or attribution.builtin_models()
-    prepared = cleaning.prepare_touchpoints(raw)
-    if prepared.isEmpty():
+    if raw.isEmpty():
         raise EmptyInputError("no landed touchpoints")
+    prepared = materialize(cleaning.prepare_touchpoints(raw), "prepared-touches")
     facts = materialize(cleaning.journey_facts(prepared), "journey-facts")
     clean = materialize(cleaning.clean_touchpoints(prepared, facts), "clean-touches")
     quarantine = cleaning.quarantined_touchpoints(facts)
     summary_rows = journeys.journey_summary(clean, facts)
-    weights = attribution.model_weights(clean, models)
-    credits = attribution.touchpoint_credits(clean, models)
-    channel = attribution.channel_summary_from_weights(weights, models)
+    credits = materialize(attribution.touchpoint_credits(clean, models), "touchpoint-credits")
+    channel = attribution.channel_summary_from_credits(credits)
 
     check_attribution(clean, credits)
 
-    folder = output_root.rstrip("/") if output_root else run_dir(spark, "attribution-run")
+    folder = output_root.rstrip("/") if output_root else new_output_folder(spark)
     paths = {
         storage.CLEAN_TABLE: f"{folder}/{storage.CLEAN_TABLE}",
         storage.JOURNEY_TABLE: f"{folder}/{storage.JOURNEY_TABLE}",
@@ -89,9 +97,9 @@ def run_attribution(spark: SparkSession, raw: DataFrame, output_root: str | None
         storage.CREDITS_TABLE: credits,
         storage.SUMMARY_TABLE: channel,
     }
-    for name, df in frames.items():
-        storage.write_laid_out(df, paths[name], storage.LAYOUTS[name])
+    source_rows = {name: storage.write_laid_out(df, paths[name], storage.LAYOUTS[name]) for name, df in frames.items()}
     quarantine.write.mode("overwrite").parquet(f"{folder}/{QUARANTINE_FOLDER}")
-    counts = storage.publish_tables(spark, paths) if publish else None
+    schemas = {name: df.schema for name, df in frames.items()}
+    counts = storage.publish_tables(spark, paths, schemas) if publish else None
     published_summary = spark.read.parquet(paths[storage.SUMMARY_TABLE])
-    return RunResult(folder, paths, counts, published_summary)
+    return RunResult(folder, paths, source_rows, counts, published_summary)

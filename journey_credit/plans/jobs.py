@@ -1,8 +1,9 @@
 """One job per report or stage: ``job(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` holds the Parquet tables ``touch_raw``, ``journey_archive`` and
-``channel_credit_export``.  Jobs are lazy unless their purpose is a check or
-a write, which they perform before returning.
+``channel_credit_export``.  Building a job's result writes the stage tables it
+needs unless an earlier job has; checks and writes that are a job's purpose
+also happen before it returns.
 """
 
 from __future__ import annotations
@@ -340,8 +341,7 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, then compare every published table's rows with its stage output."""
     result = run.run_attribution(spark, _stages(spark, data_dir).raw)
-    sources = {name: spark.read.parquet(path) for name, path in result.paths.items()}
-    return storage.verify_row_counts(spark, sources)
+    return storage.verify_row_counts(spark, result.source_rows)
 
 
 def table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,28 +375,32 @@ __all__ = [n for n in dir() if not n.startswith("_")]
 
 # Streaming ------------------------------------------------------------------
 
-def _stream_tables(spark: SparkSession, landing_dir: str, root: str | None = None):
+def _stream_tables(spark: SparkSession, landing_dir: str, root: str | None, files_per_batch: int):
     from journey_credit.streaming.journey_stream import read_touch_stream, run_touch_stream
 
     folder = root or run_dir(spark, "touch-stream")
-    return run_touch_stream(spark, read_touch_stream(spark, landing_dir), folder)
+    return run_touch_stream(spark, read_touch_stream(spark, landing_dir, files_per_batch), folder)
 
 
-def stream_journey_summary(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+def stream_journey_summary(spark: SparkSession, landing_dir: str, root: str | None = None,
+                           files_per_batch: int = 1000) -> DataFrame:
     """Stream landed touch files into the maintained journey summary; the table after all rows."""
-    return _stream_tables(spark, landing_dir, root).table("journey_summary")
+    return _stream_tables(spark, landing_dir, root, files_per_batch).table("journey_summary")
 
 
-def stream_touchpoint_credits(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+def stream_touchpoint_credits(spark: SparkSession, landing_dir: str, root: str | None = None,
+                              files_per_batch: int = 1000) -> DataFrame:
     """Stream landed touch files into the maintained credit table; the table after all rows."""
-    return _stream_tables(spark, landing_dir, root).table("touchpoint_credits")
+    return _stream_tables(spark, landing_dir, root, files_per_batch).table("touchpoint_credits")
 
 
-def stream_channel_summary(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+def stream_channel_summary(spark: SparkSession, landing_dir: str, root: str | None = None,
+                           files_per_batch: int = 1000) -> DataFrame:
     """Stream landed touch files and keep the channel summary current; the summary after all rows."""
-    return _stream_tables(spark, landing_dir, root).table("channel_summary")
+    return _stream_tables(spark, landing_dir, root, files_per_batch).channel_summary()
 
 
-def stream_monthly_trend(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+def stream_monthly_trend(spark: SparkSession, landing_dir: str, root: str | None = None,
+                         files_per_batch: int = 1000) -> DataFrame:
     """Stream landed touch files and keep the monthly trend current; the trend after all rows."""
-    return _stream_tables(spark, landing_dir, root).table("monthly_trend")
+    return _stream_tables(spark, landing_dir, root, files_per_batch).monthly_trend()

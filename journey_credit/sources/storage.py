@@ -2,17 +2,18 @@
 
 Published tables are replaced whole: a run writes every stage to a fresh
 folder, and only after every check and write has succeeded are the catalog
-names pointed at the new folders.  A failed or interrupted run therefore
-leaves the earlier tables as they were, and a rerun publishes complete
-tables again instead of appending.
+names pointed at the new folders.  A failed run therefore leaves the earlier
+tables as they were, and a stop while names are switched can be finished
+with :func:`resume_publication` or by publishing again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,15 +138,15 @@ class Layout:
     access_paths: Sequence[str] = field(default_factory=tuple)
 
 
-# Touches by journey (range-clustered files with journey bloom filters), by
-# channel (bloom filters) and by time (month partitions); journeys by status;
-# credits and summary by model.
+# Touches by time (month partitions), by channel (files hold a range of
+# channels) and by journey (bloom filters); journeys by status; credits and
+# summary by model.
 LAYOUTS = {
     CLEAN_TABLE: Layout(
         partition_by=("event_month",),
-        range_by=("journey_id", "touchpoint_order"),
-        sort_by=("journey_id", "touchpoint_order"),
-        bloom=("journey_id", "channel"),
+        range_by=("channel", "journey_id", "touchpoint_order"),
+        sort_by=("channel", "journey_id", "touchpoint_order"),
+        bloom=("journey_id",),
         access_paths=("touches by journey", "touches by channel", "touches by time"),
     ),
     JOURNEY_TABLE: Layout(
@@ -162,18 +163,23 @@ LAYOUTS = {
 }
 
 
-def write_laid_out(df: DataFrame, path: str, layout: Layout, partitions: int | None = None) -> None:
+def write_laid_out(df: DataFrame, path: str, layout: Layout, partitions: int | None = None) -> int:
     """Write Parquet with the layout's partition folders, range clustering, sort and bloom filters.
 
-    Range clustering (rather than hashing on the key) splits a very large
-    journey across files instead of putting it into one.
+    Ranges begin with the partition columns, so a range lies in one or a few
+    partition folders and the number of files stays near the number of
+    ranges.  Ranges (rather than hashes of the key) also split a very large
+    journey across files.  Returns the number of rows handed to the writer.
     """
     out = df
     if layout.range_by:
         n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *layout.range_by)
+        out = out.repartitionByRange(n, *layout.partition_by, *layout.range_by)
     else:
         out = out.coalesce(1)
+    # Counted after the exchange: its sampling would count rows before it twice.
+    written = Observation()
+    out = out.observe(written, F.count(F.lit(1)).alias("rows"))
     if layout.sort_by:
         out = out.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
     writer = out.write.mode("overwrite")
@@ -182,63 +188,75 @@ def write_laid_out(df: DataFrame, path: str, layout: Layout, partitions: int | N
     if layout.partition_by:
         writer = writer.partitionBy(*layout.partition_by)
     writer.parquet(path)
+    return written.get["rows"]
 
 
-def publish_tables(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
+PENDING = "__pending"
+
+
+def publish_tables(spark: SparkSession, sources: Mapping[str, str], schemas: Mapping[str, T.StructType]) -> DataFrame:
     """Point each catalog name at its stage folder, replacing earlier tables of that name.
 
     Every input is checked first; when any is missing the call fails naming
-    all of them and nothing is published.  Returns ``table_name, row_count``.
+    all of them and nothing is published.  Columns keep the types of
+    ``schemas``, partition columns too.  All tables are registered under
+    pending names before the first name is switched.  Returns ``table_name,
+    row_count``.
     """
     missing = [f"{name} ({path})" for name, path in sources.items() if not path_exists(spark, path)]
     if missing:
         raise MissingInputsError("missing inputs: " + ", ".join(missing))
-    for name, path in sources.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        spark.catalog.createTable(name, path=path, source="parquet")
-        if LAYOUTS.get(name, Layout()).partition_by:
-            spark.catalog.recoverPartitions(name)
+    names = list(sources)
+    for name in reversed(names):
+        spark.sql(f"DROP TABLE IF EXISTS `{name}{PENDING}`")
+    for name in names:
+        partition_by = LAYOUTS.get(name, Layout()).partition_by
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas[name])
+        partitioned = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        location = sources[name].replace("'", "\\'")
+        spark.sql(f"CREATE TABLE `{name}{PENDING}` ({columns}) USING parquet {partitioned} LOCATION '{location}'")
+        if partition_by:
+            spark.catalog.recoverPartitions(name + PENDING)
+    resume_publication(spark, names)
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name in sources
+        for name in names
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
+
+
+def resume_publication(spark: SparkSession, names: Sequence[str] = PUBLISHED_TABLES) -> None:
+    """Switch the ``names`` that still have a pending table, if the set was complete.
+
+    Pending tables are registered and switched in the same order, so the last
+    one exists only while all have been registered and some are not switched.
+    """
+    if not spark.catalog.tableExists(names[-1] + PENDING):
+        return
+    for name in names:
+        if spark.catalog.tableExists(name + PENDING):
+            spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+            spark.sql(f"ALTER TABLE `{name}{PENDING}` RENAME TO `{name}`")
 
 
 class RowCountMismatch(AssertionError):
     """Raised when a published table's row count differs from its source."""
 
 
-def verify_row_counts(spark: SparkSession, sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Compare each published table's rows with its stage output; fail on any difference."""
-    parts = []
-    for name, df in sources.items():
-        src = df.agg(F.count(F.lit(1)).alias("source_rows")).withColumn("_one", F.lit(1))
-        pub = spark.table(name).agg(F.count(F.lit(1)).alias("published_rows")).withColumn("_one", F.lit(1))
-        parts.append(src.join(pub, "_one").select(F.lit(name).alias("table_name"), "source_rows", "published_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.withColumn("matches", F.col("source_rows") == F.col("published_rows"))
-    rows = out.collect()
-    bad = [r["table_name"] for r in rows if not r["matches"]]
+def verify_row_counts(spark: SparkSession, source_rows: Mapping[str, int]) -> DataFrame:
+    """Compare each published table's rows with those its stage handed to the writer; fail on any difference."""
+    rows = [(name, expected, spark.table(name).count()) for name, expected in source_rows.items()]
+    bad = [name for name, expected, published in rows if expected != published]
     if bad:
         raise RowCountMismatch("row counts differ for: " + ", ".join(bad))
-    return spark.createDataFrame(rows, out.schema)
-
-
-def check_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
-    missing = [f"{name} ({path})" for name, path in paths.items() if not path_exists(spark, path)]
-    if missing:
-        raise MissingInputsError("missing inputs: " + ", ".join(missing))
+    return spark.createDataFrame(
+        [(*row, True) for row in rows], "table_name string, source_rows bigint, published_rows bigint, matches boolean"
+    )
 
 
 __all__ = [
     "CLEAN_TABLE", "JOURNEY_TABLE", "CREDITS_TABLE", "SUMMARY_TABLE", "PUBLISHED_TABLES", "LAYOUTS", "Layout",
-    "MissingColumnsError", "MissingInputsError", "RowCountMismatch", "check_inputs", "path_exists",
-    "publish_tables", "read_raw_csv", "read_stage_csv", "verify_row_counts", "write_csv", "write_laid_out",
+    "MissingColumnsError", "MissingInputsError", "RowCountMismatch", "path_exists",
+    "publish_tables", "read_raw_csv", "resume_publication", "read_stage_csv", "verify_row_counts", "write_csv", "write_laid_out",
     "write_single_csv",
 ]

@@ -30,7 +30,7 @@ def test_raw_csv_binds_by_header_name(example, spark, tmp_path):
 
 def test_missing_inputs_are_all_named(spark, tmp_path):
     with pytest.raises(storage.MissingInputsError) as err:
-        storage.publish_tables(spark, {"a": str(tmp_path / "nope1"), "b": str(tmp_path / "nope2")})
+        storage.publish_tables(spark, {"a": str(tmp_path / "nope1"), "b": str(tmp_path / "nope2")}, {})
     assert "nope1" in str(err.value) and "nope2" in str(err.value)
 
 
@@ -43,12 +43,53 @@ def test_run_publishes_and_counts_match(example, spark, tmp_path):
         storage.CREDITS_TABLE: 35,
         storage.SUMMARY_TABLE: 20,
     }
-    sources = {name: spark.read.parquet(path) for name, path in result.paths.items()}
-    verified = storage.verify_row_counts(spark, sources).collect()
+    assert result.source_rows == counts
+    verified = storage.verify_row_counts(spark, result.source_rows).collect()
     assert all(r["matches"] for r in verified)
+    # Partition columns keep their type.
+    assert dict(spark.table(storage.JOURNEY_TABLE).dtypes)["converted"] == "bigint"
     assert spark.sql(f"SELECT count(*) FROM {storage.CREDITS_TABLE} WHERE model = 'Linear'").first()[0] == 7
 
 
+def test_rows_lost_after_writing_are_found(example, spark, tmp_path):
+    result = run.run_attribution(spark, example, output_root=str(tmp_path / "run"))
+    credits = result.paths[storage.CREDITS_TABLE]
+    spark.sql(f"ALTER TABLE {storage.CREDITS_TABLE} DROP PARTITION (model = 'Linear')")
+    assert storage.path_exists(spark, credits)
+    with pytest.raises(storage.RowCountMismatch, match=storage.CREDITS_TABLE):
+        storage.verify_row_counts(spark, result.source_rows)
+
+
+def test_ranges_begin_with_the_partition_column(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id % 8 as month", "id % 500 as journey")
+    path = str(tmp_path / "laid")
+    layout = storage.Layout(partition_by=("month",), range_by=("journey",))
+    assert storage.write_laid_out(rows, path, layout, partitions=8) == 4000
+    assert len(spark.read.parquet(path).inputFiles()) <= 8 + 8
+
+
+def test_a_publication_stopped_between_two_names_can_be_finished(example, spark, tmp_path, monkeypatch):
+    old = run.run_attribution(spark, example, output_root=str(tmp_path / "old"))
+    new = run.run_attribution(spark, example.where("journey_id <> 'JC'"), output_root=str(tmp_path / "new"), publish=False)
+    schemas = {name: spark.table(name).schema for name in old.paths}
+    sql, renamed = type(spark).sql, []
+
+    def stop_at_second_rename(self, query, *args, **kwargs):
+        if " RENAME TO " in query:
+            renamed.append(query)
+            if len(renamed) == 2:
+                raise InterruptedError("stopped by the test")
+        return sql(self, query, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "sql", stop_at_second_rename)
+        with pytest.raises(InterruptedError):
+            storage.publish_tables(spark, new.paths, schemas)
+    storage.resume_publication(spark)
+    assert {name: spark.table(name).count() for name in new.paths} == new.source_rows
+    assert new.source_rows != old.source_rows
+
+
 def test_failed_check_publishes_nothing(example, spark, tmp_path):
     run.run_attribution(spark, example, output_root=str(tmp_path / "good"))
     before = spark.table(storage.SUMMARY_TABLE).count()
