@@ -1,8 +1,8 @@
 """Comparison of a Spark result with a reference result, ignoring row order.
 
-Floats compare with a small relative tolerance; values rounded to 2 dp may
-also differ by one unit in the last place when the exact value sits on a
-rounding midpoint, because engines break such ties differently.
+Floats compare with a small relative tolerance.  Where both values are rounded
+to 2 dp they may differ by one unit in the last place, because engines break
+ties at rounding midpoints differently.
 """
 
 from __future__ import annotations
@@ -35,15 +35,11 @@ def values_match(a, b, rel: float = 1e-9, abs_tol: float = 1e-7, rounded_step: f
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         if math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol):
             return True
-        return abs(a - b) <= rounded_step * (1 + 1e-9) and abs(a - b) > 0 and _near_midpoint(a, b, rounded_step)
+        both_rounded = all(math.isclose(v, round(v / rounded_step) * rounded_step, abs_tol=1e-9) for v in (a, b))
+        return both_rounded and abs(a - b) <= rounded_step * (1 + 1e-9)
     return a == b
 
 
-def _near_midpoint(a: float, b: float, step: float) -> bool:
-    mid = (a + b) / 2
-    return abs(round(mid / step) * step - mid) > step / 4
-
-
 def rows_match(got: Iterable[Sequence], want: Iterable[Sequence]) -> tuple[bool, str]:
     """Multiset comparison of two row lists; returns (ok, first difference)."""
     g = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)

@@ -61,3 +61,12 @@ def test_journey_path_matches_sorted_python(make_raw):
         expected.setdefault(r[1], []).append(r[5])
     got = {r["journey_id"]: r["journey_path"] for r in s.journeys.collect()}
     assert got == {k: " > ".join(v) for k, v in expected.items()}
+
+
+def test_only_rounded_values_may_differ_by_a_cent():
+    from journey_credit.testing import values_match
+
+    assert values_match(12.34, 12.35)
+    assert not values_match(1 / 3, 1 / 3 + 0.005)
+    assert not values_match(0.333, 0.340)
+    assert not values_match(0.124, 0.131)
