@@ -21,6 +21,7 @@ over many join tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -168,13 +169,18 @@ def duplicate_id_journeys(prepared: DataFrame) -> DataFrame:
     )
 
 
-def journey_facts(prepared: DataFrame) -> DataFrame:
+def journey_facts(
+    prepared: DataFrame, duplicates: DataFrame | None = None, key: Sequence[str] = ("journey_id",)
+) -> DataFrame:
     """One row per journey_id of the prepared rows: rule counters and summary facts.
 
+    A longer ``key`` keeps several states of a journey apart; ``duplicates``
+    then names the keys that hold a repeated touchpoint_id.
+
     ``rule`` is the first input rule the journey breaks, null when it breaks none.
     """
     f = F.col
-    agg = prepared.groupBy("journey_id").agg(
+    agg = prepared.groupBy(*key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(_any_missing()).alias("rows_missing"),
         F.count_if(~f("converted").isin(0, 1) | ~f("is_conversion").isin(0, 1)).alias("rows_bad_flag"),
@@ -193,8 +199,8 @@ def journey_facts(prepared: DataFrame) -> DataFrame:
         F.sum("conversion_value").alias("conversion_value"),
         F.max(F.when(f("is_conversion") == 1, f("timestamp"))).alias("conversion_timestamp"),
     )
-    dup = duplicate_id_journeys(prepared)
-    joined = agg.join(dup, "journey_id", "left")
+    dup = duplicate_id_journeys(prepared) if duplicates is None else duplicates
+    joined = agg.join(dup, list(key), "left")
     rule = (
         F.when(f("journey_id").isNull() | (f("rows_missing") > 0), "missing_value")
         .when(f("rows_bad_flag") > 0, "bad_flag")

@@ -18,15 +18,16 @@ _ORDER_TEXT = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'"
 _TIME_TEXT = r"'\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?'"
 
 # Exact repeats dropped, text stripped, null tokens nulled, order and time parsed.
-PREPARED_CTE = f"""
-dedup AS (SELECT DISTINCT * FROM touch_raw),
+def prepared_cte(touches: str = "touch_raw", name: str = "prepared") -> str:
+    return f"""
+dedup AS (SELECT DISTINCT * FROM {touches}),
 stripped AS (
   SELECT {_strip('customer_id')} AS customer_id, {_strip('journey_id')} AS journey_id,
          {_strip('touchpoint_id')} AS touchpoint_id, {_strip('touchpoint_order')} AS order_text,
          {_strip('timestamp')} AS time_text, {_strip('channel')} AS channel, {_strip('campaign')} AS campaign,
          {_strip('device')} AS device, converted, is_conversion, conversion_value, loaded_at
   FROM dedup),
-prepared AS (
+{name} AS (
   SELECT customer_id, journey_id, touchpoint_id,
          CASE WHEN regexp_full_match(order_text, {_ORDER_TEXT})
               THEN CAST(trunc(TRY_CAST(order_text AS DOUBLE)) AS BIGINT) END AS touchpoint_order,
@@ -37,6 +38,9 @@ prepared AS (
          loaded_at
   FROM stripped)"""
 
+
+PREPARED_CTE = prepared_cte()
+
 # One row per journey_id of the prepared rows with the first input rule broken.
 FACTS_CTE = """
 dup_ids AS (SELECT touchpoint_id FROM prepared GROUP BY touchpoint_id HAVING count(*) >= 2),

@@ -1,7 +1,7 @@
 """One job per report or stage: ``job(spark, data_dir) -> DataFrame``.
 
-``data_dir`` holds the Parquet tables ``touch_raw``, ``journey_archive`` and
-``channel_credit_export``.  Building a job's result writes the stage tables it
+``data_dir`` holds the Parquet tables ``touch_raw``, ``touch_relanded``,
+``journey_archive`` and ``channel_credit_export``.  Building a job's result writes the stage tables it
 needs unless an earlier job has; checks and writes that are a job's purpose
 also happen before it returns.
 """
@@ -14,7 +14,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey_credit.operators import approx, attribution, comparison, propensity, quality, reports
+from journey_credit.operators import (
+    approx,
+    archive,
+    attribution,
+    cohorts,
+    comparison,
+    fitted_propensity,
+    propensity,
+    quality,
+    removal,
+    reports,
+)
 from journey_credit.operators.cleaning import EmptyInputError, check_required_columns, normalize_headers
 from journey_credit.plans import attribution_run as run
 from journey_credit.plans.stages import TouchStages
@@ -224,6 +235,30 @@ def propensity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensity.propensity_calibration(_stages(spark, data_dir).clean)
 
 
+def fitted_conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every journey by what all journeys show; publishes the coefficients as ``propensity_coefficients``."""
+    features = materialize(fitted_propensity.journey_features(_stages(spark, data_dir).clean), "journey-features")
+    coefficients = fitted_propensity.fit(features)
+    _published("propensity_coefficients", spark.createDataFrame(list(coefficients.items()), "term string, coefficient double"))
+    return fitted_propensity.score(features, coefficients)
+
+
+def acquisition_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions and revenue of customers by the month and channel that first brought them in."""
+    return cohorts.acquisition_cohorts(_stages(spark, data_dir).journeys)
+
+
+def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversion month's figures as known at month end and after everything landed."""
+    s = _stages(spark, data_dir)
+    return cohorts.monthly_restatement(s.prepared, s.journeys)
+
+
+def markov_channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit per channel by the conversions that would be lost without it."""
+    return removal.markov_channel_credit(_stages(spark, data_dir).clean)
+
+
 def approx_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_channel_reach(_stages(spark, data_dir).clean)
 
@@ -274,6 +309,26 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_trend(_archive(spark, data_dir))
 
 
+def archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived journeys that a fresh roll-up of all landed touches shows differently."""
+    return archive.archive_drift(_archive(spark, data_dir), TouchStages.load_all(spark, data_dir).journeys)
+
+
+def refresh_journey_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive with every journey landed since, published as the table ``journey_archive_refreshed``."""
+    journeys = TouchStages.load_all(spark, data_dir).journeys
+    return _published("journey_archive_refreshed", archive.refreshed_archive(_archive(spark, data_dir), journeys))
+
+
+def _published(name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` to the warehouse and point the catalog name at it; the rows as written."""
+    spark = df.sparkSession
+    path = f"{run.new_output_folder(spark)}/{name}"
+    df.write.parquet(path)
+    storage.publish_tables(spark, {name: path}, {name: df.schema})
+    return spark.read.parquet(path)
+
+
 # Dashboard over a published channel summary ----------------------------------
 
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:

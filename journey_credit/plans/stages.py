@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from journey_credit.operators import attribution, cleaning, journeys
 from journey_credit.session import folder_snapshot, materialize, path_exists, write_stage
-from journey_credit.sources.tables import RAW_TOUCHPOINTS, read_touch_raw, table_path
+from journey_credit.sources.tables import RAW_TOUCHPOINTS, RELANDED_TOUCHPOINTS, read_table, table_path
 
 # Folders of stage tables written in this process, by (application, landed
 # folder fingerprint, stage).
@@ -36,9 +36,18 @@ class TouchStages:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "TouchStages":
         """Stages of ``<data_dir>/touch_raw.parquet``, shared with earlier jobs over the same files."""
-        path = table_path(data_dir, RAW_TOUCHPOINTS)
-        snapshot = (spark.sparkContext.applicationId, *folder_snapshot(spark, path))
-        return cls(read_touch_raw(spark, data_dir), snapshot)
+        return cls._of_tables(spark, data_dir, RAW_TOUCHPOINTS)
+
+    @classmethod
+    def load_all(cls, spark: SparkSession, data_dir: str) -> "TouchStages":
+        """Stages of everything landed: ``touch_raw`` and the backfill in ``touch_relanded`` as one table."""
+        return cls._of_tables(spark, data_dir, RAW_TOUCHPOINTS, RELANDED_TOUCHPOINTS)
+
+    @classmethod
+    def _of_tables(cls, spark: SparkSession, data_dir: str, *names: str) -> "TouchStages":
+        landed = [folder_snapshot(spark, table_path(data_dir, name)) for name in names]
+        rows = reduce(DataFrame.unionByName, [read_table(spark, data_dir, name) for name in names])
+        return cls(rows, (spark.sparkContext.applicationId, *landed))
 
     def _stage(self, name: str, build: Callable[[], DataFrame], always_write: bool = False) -> DataFrame:
         """The stage ``name``: read from its written table when one exists for

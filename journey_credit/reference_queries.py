@@ -1,10 +1,11 @@
 """Reference SQL per query name, for checking the Spark jobs against DuckDB.
 
-Each statement reads the views ``touch_raw``, ``journey_archive`` and
-``channel_credit_export``.  Approximate queries and jobs whose result is a
+Each statement reads the views ``touch_raw``, ``touch_relanded``,
+``journey_archive`` and ``channel_credit_export``.  Approximate queries and jobs whose result is a
 write or a layout have no entry.
 """
 
+from journey_credit.operators import archive_sql as h
 from journey_credit.operators import attribution_sql as a
 from journey_credit.operators import cleaning_sql as c
 from journey_credit.operators import comparison_sql as d
@@ -50,6 +51,10 @@ REFERENCE_SQL = {
     "headline_kpis": r.HEADLINE_KPIS_SQL,
     "monthly_revenue": r.MONTHLY_REVENUE_SQL,
     "monthly_trend": r.MONTHLY_TREND_SQL,
+    "archive_drift": h.ARCHIVE_DRIFT_SQL,
+    "refresh_journey_archive": h.REFRESH_JOURNEY_ARCHIVE_SQL,
+    "acquisition_cohorts": h.ACQUISITION_COHORTS_SQL,
+    "monthly_restatement": h.MONTHLY_RESTATEMENT_SQL,
     "select_channels": d.SELECT_CHANNELS_SQL,
     "top_selected_channel": d.TOP_SELECTED_CHANNEL_SQL,
     "channel_display_table": d.CHANNEL_DISPLAY_TABLE_SQL,

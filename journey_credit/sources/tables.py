@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TOUCHPOINTS = "touch_raw"
+RELANDED_TOUCHPOINTS = "touch_relanded"
 JOURNEY_ARCHIVE = "journey_archive"
 CHANNEL_CREDIT_EXPORT = "channel_credit_export"
 
@@ -18,10 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_touch_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, RAW_TOUCHPOINTS)
-
-
 def read_journey_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, JOURNEY_ARCHIVE)
 
