@@ -15,6 +15,7 @@ from journey_credit.llm.mixing import mixed_documents
 from journey_credit.llm.near_dedup import near_duplicates
 from journey_credit.llm.quality_classifier import quality_scorer
 from journey_credit.llm.queries import MIX_EPOCHS, MIX_SHARE, MIX_WEIGHTS, documents, tokenizer
+from journey_credit.llm.text import WORD
 from journey_credit.session import materialize
 
 
@@ -24,9 +25,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without lines that recur across documents."""
-    shorter = drop_recurring_lines(docs).drop("n_dropped_lines")
-    return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without lines that recur across documents; those with nothing else go.
+
+    Passages that only a few documents share are left to the search for near
+    copies, which then still sees these documents whole.
+    """
+    shorter = drop_recurring_lines(docs, passage_docs=4)
+    emptied = (F.col("n_dropped_lines") > 0) & ~F.col("text").rlike(WORD)
+    return shorter.where(~emptied).drop("n_dropped_lines").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,13 @@ from journey_credit.session import materialize
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_docs: int = 4, depth: int = 3, min_tokens: int = 3, min_constant: float = 0.75
+    docs: DataFrame,
+    min_docs: int = 4,
+    depth: int = 3,
+    min_tokens: int = 3,
+    min_constant: float = 0.75,
+    passage_tokens: int = 50,
+    passage_docs: int = 2,
 ) -> DataFrame:
     """``docs`` without the lines whose template recurs in ``min_docs`` or more documents.
 
@@ -21,6 +27,9 @@ def drop_recurring_lines(
     notice don't hide that it recurs.  A template counts if at
     least ``min_constant`` of its tokens are not wildcards.
 
+    A line of ``passage_tokens`` or more is a passage, which is no coincidence
+    even in ``passage_docs`` documents; that number then takes the place of ``min_docs``.
+
     The document with the smallest id that holds a template keeps it, so no
     content leaves the corpus altogether; the others lose every line of
     it.  Lines of fewer than ``min_tokens`` tokens always stay.  All rows and
@@ -29,21 +38,16 @@ def drop_recurring_lines(
     and empty texts stay as they are; rows without ``doc_id`` are left alone; rows that
     repeat a ``doc_id`` count as one document.
     """
-    lines = materialize(_lines(docs, depth, min_tokens).drop("tokens"), "line-keys")
-    leaves = _recurring(lines, "leaf", min_docs)
-    leaves = materialize(leaves, "line-leaves")
-    templates = _templates(_lines(docs, depth, min_tokens).join(leaves, "leaf", "left_semi"), min_docs, min_constant)
+    needed = F.when(F.size("tokens") >= passage_tokens, passage_docs).otherwise(min_docs).alias("needed")
+    split = _lines(docs, depth, min_tokens).select("*", needed)
+    lines = materialize(split.drop("tokens"), "line-keys")
+    leaves = materialize(_recurring(lines, "leaf").select("leaf"), "line-leaves")
+    templates = _templates(split.join(leaves, "leaf", "left_semi"), min_constant)
     found = materialize(
-        lines.select("doc_id", "line_no", "line").join(templates, "line").drop("line"), "line-templates"
-    )
-    counts = (
-        found.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
-        .groupBy("template").agg(F.count("one").alias("n_docs"), F.min("doc_id").alias("first_doc"))
-        .where(F.col("n_docs") >= min_docs)
-        .drop("n_docs")
+        lines.select("doc_id", "line_no", "line", "needed").join(templates, "line").drop("line"), "line-templates"
     )
     dropped = (
-        found.join(counts, "template")
+        found.join(_recurring(found, "template"), "template")
         .where("doc_id > first_doc")
         .groupBy(F.col("doc_id").alias("dropped_doc"))
         .agg(F.collect_set("line_no").alias("gone"))
@@ -80,28 +84,35 @@ def _masked(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), F.lit("*")).otherwise(token)
 
 
-def _recurring(lines: DataFrame, key: str, min_docs: int) -> DataFrame:
-    """Values of ``key`` found in at least ``min_docs`` documents."""
+def _recurring(lines: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` found in as many documents as needed, with the first of these."""
     return (
-        lines.groupBy(key, "doc_id").agg(F.lit(1).alias("one"))
-        .groupBy(key).agg(F.count("one").alias("n_docs"))
-        .where(F.col("n_docs") >= min_docs)
-        .select(key)
+        lines.groupBy(key, "doc_id").agg(F.max("needed").alias("needed"))
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n_docs"), F.max("needed").alias("needed"), F.min("doc_id").alias("first_doc"))
+        .where("n_docs >= needed")
+        .select(key, "first_doc")
     )
 
 
-def _templates(lines: DataFrame, min_docs: int, min_constant: float) -> DataFrame:
+def _templates(lines: DataFrame, min_constant: float) -> DataFrame:
     """The template of every distinct line, as a hash over its constant tokens and their positions."""
-    distinct = lines.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"), F.first("tokens").alias("tokens"))
+    distinct = lines.groupBy("leaf", "line").agg(
+        F.count(F.lit(1)).alias("n"), F.first("tokens").alias("tokens"), F.max("needed").alias("needed")
+    )
     tokens = materialize(
-        distinct.select("leaf", "line", "n", F.posexplode("tokens").alias("position", "token")).select(
-            "leaf", "line", "n", F.xxhash64("position", _masked(F.col("token"))).alias("token")
+        distinct.select("leaf", "line", "n", "needed", F.posexplode("tokens").alias("position", "token")).select(
+            "leaf", "line", "n", "needed", F.xxhash64("position", _masked(F.col("token"))).alias("token")
         ),
         "line-tokens",
     )
-    constant = tokens.groupBy("leaf", "token").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
+    constant = (
+        tokens.groupBy("leaf", "token").agg(F.sum("n").alias("n"), F.max("needed").alias("needed"))
+        .where("n >= needed")
+        .select("leaf", "token", F.lit(1).alias("constant"))
+    )
     return (
-        tokens.drop("n").join(constant.withColumn("constant", F.lit(1)).drop("n"), ["leaf", "token"], "left")
+        tokens.join(constant, ["leaf", "token"], "left")
         .groupBy("leaf", "line")
         .agg(
             F.bit_xor(F.when(F.col("constant") == 1, F.col("token"))).alias("constants"),

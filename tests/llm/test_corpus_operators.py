@@ -71,6 +71,15 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert got[9].text is None and got[10].text == ""
 
 
+def test_passages_recur_in_two_documents_already(spark):
+    passage, short = prose(70, 60), prose(71, 20)
+    changed = passage.rsplit(" ", 1)[0] + " otherwise"
+    docs = table(spark, [f"{prose(i, 30)}\n{p}\n{short}" for i, p in enumerate([passage, changed])] + [prose(9, 60)])
+    got = [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+    assert got == [f"{prose(0, 30)}\n{passage}\n{short}", f"{prose(1, 30)}\n{short}", prose(9, 60)]
+    assert drop_recurring_lines(docs, passage_docs=4).where("n_dropped_lines > 0").isEmpty()
+
+
 def test_longest_repeats_match_brute_force():
     rng = random.Random(5)
     for _ in range(100):
