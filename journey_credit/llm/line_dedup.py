@@ -38,9 +38,9 @@ def drop_recurring_lines(
     and empty texts stay as they are; rows without ``doc_id`` are left alone; rows that
     repeat a ``doc_id`` count as one document.
     """
-    needed = F.when(F.size("tokens") >= passage_tokens, passage_docs).otherwise(min_docs).alias("needed")
-    split = _lines(docs, depth, min_tokens).select("*", needed)
-    lines = materialize(split.drop("tokens"), "line-keys")
+    needed = F.when(F.col("n_tokens") >= passage_tokens, passage_docs).otherwise(min_docs)
+    split = _lines(docs, depth, min_tokens).withColumn("needed", needed).drop("n_tokens")
+    lines = materialize(split.drop("text"), "line-keys")
     leaves = materialize(_recurring(lines, "leaf").select("leaf"), "line-leaves")
     templates = _templates(split.join(leaves, "leaf", "left_semi"), min_constant)
     found = materialize(
@@ -63,23 +63,28 @@ def drop_recurring_lines(
 
 
 def _lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
-    """One row per line of enough tokens: where it is, its tokens, a key for them and its leaf of the tree."""
+    """One row per line of enough tokens: where it is, its text, a key for its tokens and its leaf of the tree."""
     # Splitting at a plain space is several times cheaper than at a pattern.
     spaced = F.regexp_replace(text_or_empty(), r"[\x09\x0B-\x0D]", " ")
     lines = docs.where("doc_id is not null").select(
         "doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "text")
     )
-    tokens = lines.select("doc_id", "line_no", F.array_remove(F.split("text", " "), "").alias("tokens"))
+    tokens = lines.select("*", _tokens("text").alias("tokens"))
     leading = F.transform(F.slice("tokens", 1, depth), _masked)
     return tokens.where(F.size("tokens") >= min_tokens).select(
         "doc_id",
         "line_no",
-        "tokens",
+        "text",
+        F.size("tokens").alias("n_tokens"),
         F.xxhash64("tokens").alias("line"),
         F.xxhash64(F.size("tokens"), leading).alias("leaf"),
     )
 
 
+def _tokens(line: str) -> Column:
+    return F.array_remove(F.split(line, " "), "")
+
+
 def _masked(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), F.lit("*")).otherwise(token)
 
@@ -97,11 +102,12 @@ def _recurring(lines: DataFrame, key: str) -> DataFrame:
 
 def _templates(lines: DataFrame, min_constant: float) -> DataFrame:
     """The template of every distinct line, as a hash over its constant tokens and their positions."""
+    # Lines travel as text, which takes a third of the room of their tokens.
     distinct = lines.groupBy("leaf", "line").agg(
-        F.count(F.lit(1)).alias("n"), F.first("tokens").alias("tokens"), F.max("needed").alias("needed")
+        F.count(F.lit(1)).alias("n"), F.first("text").alias("text"), F.max("needed").alias("needed")
     )
     tokens = materialize(
-        distinct.select("leaf", "line", "n", "needed", F.posexplode("tokens").alias("position", "token")).select(
+        distinct.select("leaf", "line", "n", "needed", F.posexplode(_tokens("text")).alias("position", "token")).select(
             "leaf", "line", "n", "needed", F.xxhash64("position", _masked(F.col("token"))).alias("token")
         ),
         "line-tokens",
