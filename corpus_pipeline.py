@@ -25,12 +25,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that recur across documents; those with nothing else go.
-
-    Passages that only a few documents share are left to the search for near
-    copies, which then still sees these documents whole.
-    """
-    shorter = drop_recurring_lines(docs, passage_docs=4)
+    """Documents without lines that recur across documents; those with nothing else go."""
+    shorter = drop_recurring_lines(docs)
     emptied = (F.col("n_dropped_lines") > 0) & ~F.col("text").rlike(WORD)
     return shorter.where(~emptied).drop("n_dropped_lines").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_boilerplate
 from journey_credit.llm.bpe import encode_documents, read_tokenizer, with_decoded_text
 from journey_credit.llm.chat import branches, conversation_digests, escaped, format_conversations, loss_texts, unescaped
 from journey_credit.llm.components import connected_components
@@ -80,6 +81,14 @@ def test_passages_recur_in_two_documents_already(spark):
     assert drop_recurring_lines(docs, passage_docs=4).where("n_dropped_lines > 0").isEmpty()
 
 
+def test_pipeline_drops_passages_that_two_documents_share(spark):
+    passage = prose(70, 60)
+    docs = table(spark, [f"{prose(i, 90)}\n{passage}" for i in range(2)] + [passage]).withColumn("n_chars", F.length("text"))
+    got = drop_boilerplate(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.text for r in got] == [f"{prose(0, 90)}\n{passage}", prose(1, 90)]
+    assert [r.n_chars for r in got] == [len(r.text) for r in got]
+
+
 def test_longest_repeats_match_brute_force():
     rng = random.Random(5)
     for _ in range(100):
