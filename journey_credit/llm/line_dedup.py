@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journey_credit.llm.text import text_or_empty
@@ -29,26 +29,32 @@ def drop_recurring_lines(
 
     A line of ``passage_tokens`` or more is a passage, which is no coincidence
     even in ``passage_docs`` documents; that number then takes the place of ``min_docs``.
+    So are adjacent lines that have as many tokens together and recur in the same order,
+    each with equal tokens.  Blank lines between them don't count.
 
-    The document with the smallest id that holds a template keeps it, so no
+    The document with the smallest id that holds a template or passage keeps it, so no
     content leaves the corpus altogether; the others lose every line of
-    it.  Lines of fewer than ``min_tokens`` tokens always stay.  All rows and
+    it.  Lines of fewer than ``min_tokens`` tokens only go as part of a passage.  All rows and
     columns are returned, with ``text`` shortened where lines were dropped and
     ``n_dropped_lines`` added (in place of a column of that name).  Null
     and empty texts stay as they are; rows without ``doc_id`` are left alone; rows that
     repeat a ``doc_id`` count as one document.
     """
     needed = F.when(F.col("n_tokens") >= passage_tokens, passage_docs).otherwise(min_docs)
-    split = _lines(docs, depth, min_tokens).withColumn("needed", needed).drop("n_tokens")
-    lines = materialize(split.drop("text"), "line-keys")
+    split = _lines(docs, depth, min_tokens).withColumn("needed", needed)
+    every_line = materialize(split.drop("text"), "line-keys")
+    lines = every_line.where("leaf is not null")
     leaves = materialize(_recurring(lines, "leaf").select("leaf"), "line-leaves")
     templates = _templates(split.join(leaves, "leaf", "left_semi"), min_constant)
     found = materialize(
         lines.select("doc_id", "line_no", "line", "needed").join(templates, "line").drop("line"), "line-templates"
     )
+    passages = materialize(_passages(every_line, passage_tokens, passage_docs), "line-passages")
+    repeated = found.join(_recurring(found, "template"), "template").where("doc_id > first_doc")
+    in_passages = passages.join(_recurring(passages, "passage"), "passage").where("doc_id > first_doc")
     dropped = (
-        found.join(_recurring(found, "template"), "template")
-        .where("doc_id > first_doc")
+        repeated.select("doc_id", "line_no")
+        .unionAll(in_passages.select("doc_id", F.explode(F.sequence("first_line", "last_line")).alias("line_no")))
         .groupBy(F.col("doc_id").alias("dropped_doc"))
         .agg(F.collect_set("line_no").alias("gone"))
     )
@@ -63,21 +69,26 @@ def drop_recurring_lines(
 
 
 def _lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
-    """One row per line of enough tokens: where it is, its text, a key for its tokens and its leaf of the tree."""
+    """One row per line that isn't blank: where it is, its text, a key for its tokens and its leaf of the tree.
+
+    Lines of too few tokens have no leaf.  ``row`` tells rows with the same ``doc_id`` apart.
+    """
     # Splitting at a plain space is several times cheaper than at a pattern.
     spaced = F.regexp_replace(text_or_empty(), r"[\x09\x0B-\x0D]", " ")
-    lines = docs.where("doc_id is not null").select(
-        "doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "text")
-    )
+    # Numbered before the split, which would otherwise give every line its own number.
+    rows = docs.where("doc_id is not null").select("doc_id", F.monotonically_increasing_id().alias("row"), spaced.alias("text"))
+    lines = rows.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     tokens = lines.select("*", _tokens("text").alias("tokens"))
     leading = F.transform(F.slice("tokens", 1, depth), _masked)
-    return tokens.where(F.size("tokens") >= min_tokens).select(
+    leaf = F.when(F.size("tokens") >= min_tokens, F.xxhash64(F.size("tokens"), leading))
+    return tokens.where(F.size("tokens") > 0).select(
         "doc_id",
+        "row",
         "line_no",
         "text",
         F.size("tokens").alias("n_tokens"),
         F.xxhash64("tokens").alias("line"),
-        F.xxhash64(F.size("tokens"), leading).alias("leaf"),
+        leaf.alias("leaf"),
     )
 
 
@@ -89,6 +100,34 @@ def _masked(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), F.lit("*")).otherwise(token)
 
 
+def _passages(lines: DataFrame, passage_tokens: int, passage_docs: int) -> DataFrame:
+    """Shortest runs of two or more adjacent lines with ``passage_tokens`` or more, from every line on and up to every line.
+
+    If documents share a longer run, each of its lines is in a shared run of these.
+    """
+    by_row = Window.partitionBy("row")
+    placed = lines.select(
+        "doc_id", "row", "line_no", "line", "n_tokens", F.sum("n_tokens").over(by_row.orderBy("line_no")).alias("end")
+    ).withColumn("start", F.col("end") - F.col("n_tokens"))
+    onward = by_row.orderBy("start").rangeBetween(0, passage_tokens - 1)
+    back = by_row.orderBy("end").rangeBetween(1 - passage_tokens, 0)
+    runs = [
+        F.struct(
+            F.xxhash64(F.collect_list("line").over(run)).alias("passage"),
+            F.min("line_no").over(run).alias("first_line"),
+            F.max("line_no").over(run).alias("last_line"),
+            F.sum("n_tokens").over(run).alias("n_tokens"),
+        )
+        for run in (onward, back)
+    ]
+    return (
+        placed.select("doc_id", *[r.alias(n) for r, n in zip(runs, ("onward", "back"), strict=True)])
+        .select("doc_id", F.inline(F.array_distinct(F.array("onward", "back"))))
+        .where((F.col("n_tokens") >= passage_tokens) & (F.col("first_line") < F.col("last_line")))
+        .select("doc_id", "passage", "first_line", "last_line", F.lit(passage_docs).alias("needed"))
+    )
+
+
 def _recurring(lines: DataFrame, key: str) -> DataFrame:
     """Values of ``key`` found in as many documents as needed, with the first of these."""
     return (

@@ -81,6 +81,17 @@ def test_passages_recur_in_two_documents_already(spark):
     assert drop_recurring_lines(docs, passage_docs=4).where("n_dropped_lines > 0").isEmpty()
 
 
+def test_passages_recur_across_line_breaks(spark):
+    parts = [prose(80, 2), prose(81, 30), "", prose(82, 25), prose(83, 4)]
+    own = [prose(i, 30) for i in range(8)]
+    texts = ["\n".join([own[i], *parts, own[i + 3]]) for i in range(2)]
+    apart = "\n".join([parts[1], own[6], parts[3]])
+    docs = table(spark, [*texts, apart])
+    got = drop_recurring_lines(docs.unionAll(docs.where("doc_id = 1"))).orderBy("doc_id").collect()
+    rest = f"{own[1]}\n{own[4]}"
+    assert [r.text for r in got] == [texts[0], rest, rest, apart]
+
+
 def test_pipeline_drops_passages_that_two_documents_share(spark):
     passage = prose(70, 60)
     docs = table(spark, [f"{prose(i, 90)}\n{passage}" for i in range(2)] + [passage]).withColumn("n_chars", F.length("text"))
