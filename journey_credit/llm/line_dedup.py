@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from journey_credit.llm.text import text_or_empty
 from journey_credit.session import materialize
 
+# Scripts that put no spaces between words: Chinese, Japanese, Thai, Lao, Khmer and Burmese.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
 
 def drop_recurring_lines(
     docs: DataFrame,
@@ -17,6 +20,7 @@ def drop_recurring_lines(
     min_constant: float = 0.75,
     passage_tokens: int = 50,
     passage_docs: int = 2,
+    min_chars: int = 24,
 ) -> DataFrame:
     """``docs`` without the lines whose template recurs in ``min_docs`` or more documents.
 
@@ -34,18 +38,23 @@ def drop_recurring_lines(
 
     The document with the smallest id that holds a template or passage keeps it, so no
     content leaves the corpus altogether; the others lose every line of
-    it.  Lines of fewer than ``min_tokens`` tokens only go as part of a passage.  All rows and
+    it.
+
+    Tokens are what stands between spaces.  A line with fewer than ``min_tokens`` of these, but
+    eight or more characters, has its characters as tokens if it is in a script without spaces.
+    Other lines of so few tokens recur only as a whole, if they have ``min_chars`` characters, such as
+    links; shorter ones only go as part of a passage.  All rows and
     columns are returned, with ``text`` shortened where lines were dropped and
     ``n_dropped_lines`` added (in place of a column of that name).  Null
     and empty texts stay as they are; rows without ``doc_id`` are left alone; rows that
     repeat a ``doc_id`` count as one document.
     """
     needed = F.when(F.col("n_tokens") >= passage_tokens, passage_docs).otherwise(min_docs)
-    split = _lines(docs, depth, min_tokens).withColumn("needed", needed)
+    split = _lines(docs, depth, min_tokens, min_chars).withColumn("needed", needed)
     every_line = materialize(split.drop("text"), "line-keys")
-    lines = every_line.where("leaf is not null")
+    lines = every_line.where("leaf <> 0")
     leaves = materialize(_recurring(lines, "leaf").select("leaf"), "line-leaves")
-    templates = _templates(split.join(leaves, "leaf", "left_semi"), min_constant)
+    templates = _templates(split.join(leaves, "leaf", "left_semi"), min_tokens, min_constant)
     found = materialize(
         lines.select("doc_id", "line_no", "line", "needed").join(templates, "line").drop("line"), "line-templates"
     )
@@ -68,20 +77,21 @@ def drop_recurring_lines(
     )
 
 
-def _lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
+def _lines(docs: DataFrame, depth: int, min_tokens: int, min_chars: int) -> DataFrame:
     """One row per line that isn't blank: where it is, its text, a key for its tokens and its leaf of the tree.
 
-    Lines of too few tokens have no leaf.  ``row`` tells rows with the same ``doc_id`` apart.
+    Lines too short to recur alone have 0 for a leaf; a null would make joins compute every leaf twice.  ``row`` tells rows with the same ``doc_id`` apart.
     """
     # Splitting at a plain space is several times cheaper than at a pattern.
     spaced = F.regexp_replace(text_or_empty(), r"[\x09\x0B-\x0D]", " ")
     # Numbered before the split, which would otherwise give every line its own number.
     rows = docs.where("doc_id is not null").select("doc_id", F.monotonically_increasing_id().alias("row"), spaced.alias("text"))
     lines = rows.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    tokens = lines.select("*", _tokens("text").alias("tokens"))
-    leading = F.transform(F.slice("tokens", 1, depth), _masked)
-    leaf = F.when(F.size("tokens") >= min_tokens, F.xxhash64(F.size("tokens"), leading))
-    return tokens.where(F.size("tokens") > 0).select(
+    tokens = _with_tokens(lines.where(F.trim("text") != ""), min_tokens)
+    few = F.size("tokens") < min_tokens
+    leading = F.when(few, F.col("tokens")).otherwise(F.transform(F.slice("tokens", 1, depth), _masked))
+    leaf = F.when(~few | (F.length("text") >= min_chars), F.xxhash64(F.size("tokens"), leading)).otherwise(0)
+    return tokens.select(
         "doc_id",
         "row",
         "line_no",
@@ -92,8 +102,12 @@ def _lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
     )
 
 
-def _tokens(line: str) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+def _with_tokens(lines: DataFrame, min_tokens: int) -> DataFrame:
+    unspaced = (F.size("words") < min_tokens) & (F.length("text") >= 8) & F.col("text").rlike(UNSPACED)
+    characters = F.array_remove(F.split(F.array_join("words", ""), ""), "")
+    return lines.withColumn("words", F.array_remove(F.split("text", " "), "")).select(
+        *lines.columns, F.when(unspaced, characters).otherwise(F.col("words")).alias("tokens")
+    )
 
 
 def _masked(token: Column) -> Column:
@@ -139,15 +153,19 @@ def _recurring(lines: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _templates(lines: DataFrame, min_constant: float) -> DataFrame:
+def _templates(lines: DataFrame, min_tokens: int, min_constant: float) -> DataFrame:
     """The template of every distinct line, as a hash over its constant tokens and their positions."""
     # Lines travel as text, which takes a third of the room of their tokens.
     distinct = lines.groupBy("leaf", "line").agg(
-        F.count(F.lit(1)).alias("n"), F.first("text").alias("text"), F.max("needed").alias("needed")
+        F.count(F.lit(1)).alias("n"), F.first("text").alias("text"), F.max("needed").alias("needed"),
+        F.max("n_tokens").alias("n_tokens"),
     )
+    token = F.when(F.col("n_tokens") < min_tokens, F.col("token")).otherwise(_masked(F.col("token")))
     tokens = materialize(
-        distinct.select("leaf", "line", "n", "needed", F.posexplode(_tokens("text")).alias("position", "token")).select(
-            "leaf", "line", "n", "needed", F.xxhash64("position", _masked(F.col("token"))).alias("token")
+        _with_tokens(distinct, min_tokens)
+        .select("leaf", "line", "n", "needed", "n_tokens", F.posexplode("tokens").alias("position", "token"))
+        .select(
+            "leaf", "line", "n", "needed", F.xxhash64("position", token).alias("token")
         ),
         "line-tokens",
     )

@@ -92,6 +92,14 @@ def test_passages_recur_across_line_breaks(spark):
     assert [r.text for r in got] == [texts[0], rest, rest, apart]
 
 
+def test_long_lines_without_spaces_recur(spark):
+    notice, link = "版权所有,未经许可不得转载,日期:2024年5月{}日", "https://house.example/terms/item/{}"
+    docs = table(spark, [f"{prose(i, 20)}\n{notice.format(i)}\n{link.format(7)}\n{link.format(i)}\nOh yes." for i in range(6)])
+    got = [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+    assert got[0].count("\n") == 4
+    assert got[1:] == [f"{prose(i, 20)}\n{link.format(i)}\nOh yes." for i in range(1, 6)]
+
+
 def test_pipeline_drops_passages_that_two_documents_share(spark):
     passage = prose(70, 60)
     docs = table(spark, [f"{prose(i, 90)}\n{passage}" for i in range(2)] + [passage]).withColumn("n_chars", F.length("text"))
