@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from datetime import date, timedelta
 from functools import lru_cache
@@ -16,16 +17,22 @@ from journey_credit.llm.batches import map_texts
 
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+DAYS = [FIRST_DAY + timedelta(i) for i in range((LAST_DAY - FIRST_DAY).days + 1)]
+# Days up to the 12th, which could be months, and later ones.
+EARLY, LATE = [d for d in DAYS if d.day <= 12], [d for d in DAYS if d.day > 12]
 MAY_HOLD_DATA = re.compile(r"[0-9@]")
 # Kinds in order of precedence where they could overlap.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
-    "date": r"(?<![\d.\-/])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d\-/])",
+    "date": r"(?<![\d.\-/])(?:\d{4}-\d\d?-\d\d?|\d\d?[./\-]\d\d?[./\-]\d{4})(?![\d\-/])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}[ \-]?\(?\d{2,4}\)?(?:[ \-]?\d{2,4}){2,3}(?!\d)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ \-]?|00[1-9]\d{0,2}[ \-])\(?\d{2,4}\)?(?:[ \-]?\d{2,4}){2,3}(?!\d)",
     "social": r"(?<![\d\-])\d{3}-\d\d-\d{4}(?![\d\-])",
     "card": r"(?<![\d.\-])\d(?:[ \-]?\d){12,18}(?![\d\-])",
+    # With a leading 0, or in the North American form of 3, 3 and 4 digits.
+    "national": r"(?<![\w+.,\-/])(?:\(?0[1-9](?:\)?[ \-/]?\d){7,10}"
+    r"|(?:1[ .\-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .\-])[2-9]\d\d[ .\-]\d{4})(?![\w\-/])",
 }
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 
@@ -81,17 +88,27 @@ def _email(text: str, key: bytes) -> str:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    year_first = text[4] == "-"
-    parts = [int(p) for p in re.split(r"\D", text)]
+    """Another date in the same order of parts: day first where that is possible, else month first.
+
+    Days after the 12th stay after it, so that a month-first date can't turn into a day-first one.
+    """
+    first, mark, second, other_mark, third = re.split(r"(\D)", text)
+    if len(first) == 4:
+        order = "Ymd"
+    else:
+        order = "mdY" if int(second) > 12 else "dmY"
+    parts = dict(zip(order, (first, second, third), strict=True))
     try:
-        day = date(*parts) if year_first else date(*parts[::-1])
+        day = date(*(int(parts[p]) for p in "Ymd"))
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    days = (LAST_DAY - FIRST_DAY).days + 1
-    new = FIRST_DAY + timedelta(permuted((day - FIRST_DAY).days, days, key, "date"))
-    return new.isoformat() if year_first else new.strftime(f"%d{text[2]}%m{text[5]}%Y")
+    days = EARLY if day.day <= 12 else LATE
+    new = days[permuted(bisect_left(days, day), len(days), key, "date")]
+    width = min(len(parts["d"]), len(parts["m"]))
+    shown = {"Y": str(new.year), "m": f"{new.month:0{width}}", "d": f"{new.day:0{width}}"}
+    return shown[order[0]] + mark + shown[order[1]] + other_mark + shown[order[2]]
 
 
 def _address(text: str, key: bytes) -> str | None:
@@ -102,8 +119,18 @@ def _address(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str:
-    country = re.match(r"\+\d{1,3}?(?=\D)|\+\d", text)[0]
-    return country + characters_permuted(text[len(country) :], key, "phone " + country)
+    country = re.match(r"(?:\+|00)\d{1,3}?(?=\D)|\+\d", text)[0]
+    return country + characters_permuted(text[len(country) :], key, "phone +" + country.lstrip("+0"))
+
+
+def _national(text: str, key: bytes) -> str:
+    """Another number with the same leading 0 or 1, permuted until it is a possible one."""
+    lead = re.match(r"\(?0|1[ .\-]|", text)[0]
+    rest = text[len(lead) :]
+    while True:
+        rest = characters_permuted(rest, key, "national 0" if "0" in lead else "national")
+        if re.fullmatch(PATTERNS["national"], lead + rest):
+            return lead + rest
 
 
 def _social(text: str, key: bytes) -> str | None:
@@ -130,6 +157,7 @@ REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
     "phone": _phone,
     "social": _social,
     "card": _card,
+    "national": _national,
 }
 
 
@@ -159,7 +187,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
     Card numbers with a right check digit, possible dates, IPv4 addresses,
     phone and social security numbers, e-mail names and hexadecimal secrets are permuted
-    within their format by a Feistel network under ``key``.  One value gets one pseudonym in all
+    within their format by a Feistel network under ``key``.  Phone numbers without a country code count if they
+    start with 0 or are grouped in the North American way.  One value gets one pseudonym in all
     documents, so records stay linked; no table of values is kept.  Other numbers stay.
 
     Returns per row ``doc_id``, ``text`` and ``n_replaced``.  Null texts become

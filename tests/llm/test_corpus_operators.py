@@ -163,6 +163,21 @@ def test_pseudonyms_keep_format_and_links():
         assert sorted(permuted(i, size, b"k", "t") for i in range(size)) == list(range(size))
 
 
+def test_pseudonyms_of_dates_and_phones_in_national_forms():
+    # Numbers made up for this test.
+    found = ["03/25/1984", "25/03/1984", "3/5/1984", "3.25.1984", "1984-3-5", "(212) 555-0123", "212-555-0123", "1-212-555-0123",
+             "030 1234567", "(020) 7946 0958", "01712345678", "0049 30 1234567", "+49 30 1234567"]
+    new = dict(zip(found, (pseudonymized(f"on {t}, or", b"k") for t in found), strict=True))
+    assert all(n == 1 and t not in text and len(re.findall(r"\d", text)) >= 6 for t, (text, n) in new.items())
+    digits = {t: re.findall(r"\d+", text) for t, (text, _) in new.items()}
+    month, day, year = digits["03/25/1984"]
+    assert int(day) > 12 and digits["25/03/1984"] == [day, month, year]
+    assert "".join(digits["(212) 555-0123"]) == "".join(digits["212-555-0123"]) == "".join(digits["1-212-555-0123"])[1:]
+    assert digits["0049 30 1234567"][1:] == digits["+49 30 1234567"][1:]
+    for other in ("13/13/1984", "0.0123456789", "1234567", "100 200 3000", "2024", "v1.2.3", "1,000,000"):
+        assert pseudonymized(other, b"k") == (other, 0)
+
+
 def test_shards_fit_and_can_be_written(spark, tmp_path):
     docs = table(spark, [prose(i, 20) for i in range(300)])
     limit = 4000
