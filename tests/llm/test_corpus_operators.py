@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_boilerplate
+from corpus_pipeline import drop_boilerplate, keep_one_of_near_copies
+from journey_credit.llm import quality_classifier
 from journey_credit.llm.bpe import encode_documents, read_tokenizer, with_decoded_text
 from journey_credit.llm.chat import branches, conversation_digests, escaped, format_conversations, loss_texts, unescaped
 from journey_credit.llm.components import connected_components
@@ -108,6 +109,12 @@ def test_pipeline_drops_passages_that_two_documents_share(spark):
     assert [r.n_chars for r in got] == [len(r.text) for r in got]
 
 
+def test_pipeline_keeps_documents_without_an_id(spark):
+    rows = [(None, prose(1, 60)), (1, prose(2, 60)), (2, prose(2, 60)), (None, prose(3, 60))]
+    got = keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text for r in got) == sorted(prose(i, 60) for i in (1, 2, 3))
+
+
 def test_longest_repeats_match_brute_force():
     rng = random.Random(5)
     for _ in range(100):
