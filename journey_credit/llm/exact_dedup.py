@@ -57,7 +57,7 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 64, digests: bool = Fa
         suspects = texts.join(suspects, "doc_id", "left_semi").select(
             "doc_id", F.length("text").alias("n_chars"), normalized(F.col("text")).alias("content")
         ).withColumn("text_sha256", full_hash)
-    hashed = materialize(suspects.select("doc_id", "n_chars", "text_sha256"), "exact-hashes")
+    hashed = materialize(suspects.where("doc_id is not null").select("doc_id", "n_chars", "text_sha256"), "exact-hashes")
     groups = hashed.groupBy("text_sha256").agg(
         F.min(F.struct((-F.col("n_chars")).alias("shortness"), "doc_id")).alias("best"),
         F.count(F.lit(1)).alias("group_size"),

@@ -63,6 +63,14 @@ def test_exact_duplicates_keep_the_longest_then_the_first(spark):
                        5: (6, 2, False), 6: (6, 2, True)}
 
 
+def test_copies_without_an_id_are_no_copies_of_others(spark):
+    rows = [(None, "a  b"), (1, "a b"), (2, "a b"), (None, "a  b")]
+    for digests in (False, True):
+        got = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), digests=digests).collect()
+        assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in got) == {
+            (None, None, 1, True): 2, (1, 1, 2, True): 1, (2, 1, 2, False): 1}
+
+
 def test_recurring_lines_stay_in_one_document(spark):
     notice = "Released on day {} under the usual terms of this house"
     docs = table(spark, [f"{prose(i, 20)}\n{notice.format(i)}\n{prose(i + 50, 20)}" for i in range(9)] + [None, ""])
