@@ -138,7 +138,7 @@ def quality_scorer(docs: DataFrame, train_docs: int = 8000) -> Callable[[Column]
     at most), from which EM estimates how reliable each labeller is and how
     likely each pattern means a poor text.  These soft labels train a linear
     scorer over hashed word shapes, on a sample of about ``train_docs``
-    documents chosen by a hash of the id; that bound is all that reaches the
+    documents chosen by a hash of id and text; that bound is all that reaches the
     driver.  Texts without words score 1.
     """
     counted = (
@@ -151,9 +151,9 @@ def quality_scorer(docs: DataFrame, train_docs: int = 8000) -> Callable[[Column]
 
     slots = 1 << 30
     share = min(slots, int(train_docs / max(counts.sum(), 1) * slots) + 1)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(slots)) < share)
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(slots)) < share)
     trained = map_texts(sample, _sampled, "pattern int, features binary").where("pattern >= 0").toPandas()
-    trained = trained.sort_values("doc_id")
+    trained = trained.sort_values(["doc_id", "pattern", "features"])
     x = np.array([np.frombuffer(f, np.float32) for f in trained["features"]], np.float32).reshape(-1, FEATURES)
     weights = linear_scorer(x, trained["pattern"].map(chance).to_numpy(float)) if len(x) else np.zeros(FEATURES + 1)
 

@@ -151,6 +151,13 @@ def test_quality_classifier_on_held_out_labels(spark, data_root):
     assert right.first()[0] > 0.95
 
 
+def test_quality_sample_is_bounded_without_ids(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality_classifier, "linear_scorer", lambda x, y: sizes.append(len(x)) or np.zeros(x.shape[1] + 1))
+    classify_quality(table(spark, [prose(i, 20) for i in range(600)]).withColumn("doc_id", F.lit(None).cast("long")), train_docs=100)
+    assert 50 < sizes[0] < 200
+
+
 def test_mix_reaches_targets_and_reruns_agree(spark):
     docs = table(spark, [prose(i, 5 + i % 40) for i in range(900)], ["a", "b", None] * 300)
     plan, sized = mixing_plan(docs, (3, 1, 2), 1.5, 2)
