@@ -11,12 +11,13 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import journey_credit
 
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 1024 * 1024
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
@@ -24,8 +25,8 @@ def blocks(batches: Iterable[pa.RecordBatch], column: int = 1) -> Iterator[pa.Re
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = np.array([len(x) if x is not None else 0 for x in batch.column(column).to_pylist()])
-        block = np.cumsum(sizes) // BLOCK_BYTES
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        block = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
         starts = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1, [batch.num_rows]])
         for start, end in zip(starts[:-1], starts[1:], strict=True):
             yield batch.slice(start, end - start)
@@ -36,6 +37,20 @@ def texts_of(block: pa.RecordBatch, column: int = 1) -> list[str]:
     return [x or "" for x in block.column(column).to_pylist()]
 
 
+def joined_tokens(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes that each list of token ids stands for; ``tokens`` holds the bytes of token ``i`` at ``i``.
+
+    Null lists give no bytes.  The tokens of all lists lie one after the other
+    in memory, so only the places where lists begin have to be found.
+    """
+    spelled = tokens.cast(pa.large_binary()).take(ids.flatten())
+    starts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(spelled).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    bounds = pa.py_buffer(ends[starts.astype(np.int64)].astype(np.int64))
+    data = spelled.buffers()[2] or pa.py_buffer(b"")
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, bounds, data]).cast(pa.binary())
+
+
 def map_texts(docs: DataFrame, columns: Callable[[list[str]], dict[str, pa.Array]], schema: str) -> DataFrame:
     """``doc_id`` of every row with the columns (named in ``schema``) that ``columns`` makes of blocks of texts."""
     ship_library(docs.sparkSession)

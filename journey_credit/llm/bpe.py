@@ -14,14 +14,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journey_credit.llm.batches import blocks, ship_library, texts_of
+from journey_credit.llm.batches import blocks, joined_tokens, ship_library, texts_of
 
 # How byte-level vocabularies of this kind cut a text into words before merging.
 WORD_PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-# Encoded words that a Python worker remembers between batches.
-REMEMBERED_WORDS = 400_000
+# What a Python task remembers between blocks: bytes of encoded words, with what Python needs to
+# hold each, and pairs of neighbouring tokens.
+REMEMBERED_BYTES = 24 * 1024 * 1024
+BYTES_PER_WORD = 300
+REMEMBERED_PAIRS = 100_000
 NEVER = 1 << 60
 
 
@@ -52,7 +55,6 @@ class BytePairEncoder:
         self.added = added
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self.ids = {as_bytes(t): i for t, i in model["vocab"].items() if t not in added}
-        self.bytes = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in added.items()}
         self.rank: dict[tuple[int, int], int] = {}
         self.born: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(model["merges"]):
@@ -65,8 +67,13 @@ class BytePairEncoder:
         for token in self.ids:
             self.longest[token[-2:]] = max(len(token), self.longest.get(token[-2:], 0))
         self.edges: tuple[dict, dict] = ({}, {})
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all that was learned from texts."""
+        self.known: dict[str, tuple[int, ...]] = {t: (i,) for t, i in self.added.items()}
+        self.known_bytes = 0
         self.apart: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """What stands at one edge of ``token`` while it is merged: tokens, each with the rank that ends it."""
@@ -126,22 +133,27 @@ class BytePairEncoder:
                 tokens.append(last[at])
                 at = start[at]
             self.known[word.decode()] = tuple(tokens[::-1])
+            self.known_bytes += BYTES_PER_WORD + len(word)
 
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
         parts = [self.added_pattern.split(t) if self.added_pattern else [t] for t in texts]
         words = [[w for p in part for w in ([p] if p in self.added else WORD_PATTERN.findall(p))] for part in parts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-            self.apart.clear()
-        self.known.update({t: (i,) for t, i in self.added.items()})
+        if self.known_bytes > REMEMBERED_BYTES or len(self.apart) > REMEMBERED_PAIRS:
+            self.forget()
         self.learn(set(chain.from_iterable(words)) - self.known.keys())
         return [list(chain.from_iterable(map(self.known.__getitem__, w))) for w in words]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+
+def token_bytes(tokenizer: str) -> list[bytes]:
+    """The bytes that each token id stands for, as a list by id."""
+    spec, letters = json.loads(tokenizer), byte_letters()
+    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    spelled = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items() if t not in added}
+    spelled |= {i: t.encode() for t, i in added.items()}
+    return [spelled.get(i, b"") for i in range(max(spelled) + 1)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(tokenizer: str) -> BytePairEncoder:
     """One encoder per Python worker, kept between tasks."""
     return BytePairEncoder(tokenizer)
@@ -163,9 +175,12 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(shared.value)
-        for block in blocks(batches):
-            ids = pa.array(bpe.encode_batch(texts_of(block)), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([block.column(0), ids], ["doc_id", "ids"])
+        try:
+            for block in blocks(batches):
+                ids = pa.array(bpe.encode_batch(texts_of(block)), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([block.column(0), ids], ["doc_id", "ids"])
+        finally:
+            bpe.forget()
 
     ship_library(docs.sparkSession)
     rows = docs.select("doc_id", F.col("text").cast("string"))
@@ -175,12 +190,12 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 def with_decoded_text(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` with the ``text`` that its ``ids`` stand for; bytes that are no UTF-8 become U+FFFD."""
     ship_library(encoded.sparkSession)
-    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = encoded.sparkSession.sparkContext.broadcast(token_bytes(tokenizer))
 
-    @F.pandas_udf("string")
-    def decode(ids):
-        bpe = encoder(shared.value)
-        return ids.map(lambda x: bpe.decode(x.tolist()) if x is not None else "")
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        data = joined_tokens(ids, pa.array(shared.value, pa.binary()))
+        return pa.array((x.as_py().decode("utf-8", "replace") for x in data), pa.string())
 
     return encoded.withColumn("text", decode("ids"))
 
