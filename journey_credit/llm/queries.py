@@ -14,6 +14,7 @@ from journey_credit.llm.mixing import mixing_plan, times_taken
 from journey_credit.llm.near_dedup import near_duplicates
 from journey_credit.llm.pseudonyms import pseudonymize
 from journey_credit.llm.quality_classifier import classify_quality
+from journey_credit.llm.rank_bpe import ranked_token_digests, read_ranks
 from journey_credit.llm.repetition import repetition_rules
 from journey_credit.llm.sharding import assign_shards
 
@@ -90,3 +91,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of the text decoded from them."""
     return token_digests(documents(spark, folder), tokenizer())
+
+
+def rank_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the vocabulary for many languages, which lists its tokens by rank."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return ranked_token_digests(documents(spark, folder), ranks)
