@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from os.path import commonprefix
 from pathlib import Path
 
@@ -14,17 +13,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journey_credit.llm.batches import blocks, joined_tokens, ship_library, texts_of
-
-# How byte-level vocabularies of this kind cut a text into words before merging.
-WORD_PATTERN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-# What a Python task remembers between blocks: bytes of encoded words, with what Python needs to
-# hold each, and pairs of neighbouring tokens.
-REMEMBERED_BYTES = 24 * 1024 * 1024
-BYTES_PER_WORD = 300
-REMEMBERED_PAIRS = 100_000
+from journey_credit.llm.batches import blocks, joined_tokens, ship_library
+from journey_credit.llm.words import WordFinder, WordRule, WordTable, word_rule
+
+# Pairs of neighbouring tokens that a Python worker remembers between blocks.
+REMEMBERED_PAIRS = 200_000
 NEVER = 1 << 60
 
 
@@ -45,7 +38,7 @@ class BytePairEncoder:
     the tokens of a prefix shared with the word before are already known.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, rule: WordRule):
         spec = json.loads(tokenizer)
         model, letters = spec["model"], byte_letters()
         if model["type"] != "BPE" or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["normalizer"]:
@@ -62,18 +55,13 @@ class BytePairEncoder:
             pair = self.ids[left], self.ids[right]
             self.rank[pair] = rank
             self.born.setdefault(self.ids[left + right], (rank, *pair))
-        # Bytes of the longest token that ends with these one or two bytes.
+        # Bytes of the longest token that ends with these three bytes, or that is these fewer bytes.
         self.longest: dict[bytes, int] = {}
         for token in self.ids:
-            self.longest[token[-2:]] = max(len(token), self.longest.get(token[-2:], 0))
+            self.longest[token[-3:]] = max(len(token), self.longest.get(token[-3:], 0))
         self.edges: tuple[dict, dict] = ({}, {})
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop all that was learned from texts."""
-        self.known: dict[str, tuple[int, ...]] = {t: (i,) for t, i in self.added.items()}
-        self.known_bytes = 0
         self.apart: dict[tuple[int, int], bool] = {}
+        self.finders, self.words = WordFinder(rule), WordTable(self.encode_words)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """What stands at one edge of ``token`` while it is merged: tokens, each with the rank that ends it."""
@@ -94,54 +82,62 @@ class BytePairEncoder:
         across it happens if its rank comes before whatever changes the
         neighbours next; of equal merges the one further left comes first.
         """
-        answer = self.apart.get((left, right))
-        if answer is None:
-            a, b = self._edge(left, 0), self._edge(right, 1)
-            i = j = 0
-            answer = True
-            while True:
-                (x, x_ends), (y, y_ends) = a[i], b[j]
-                across = self.rank.get((x, y), NEVER)
-                if across < x_ends and across <= y_ends and across != NEVER:
-                    answer = False
-                    break
-                if x_ends == y_ends == NEVER:
-                    break
-                if x_ends <= y_ends:
-                    i += 1
-                else:
-                    j += 1
-            self.apart[left, right] = answer
-        return answer
-
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode distinct ``words``, each shared prefix once."""
+        a, b = self._edge(left, 0), self._edge(right, 1)
+        i = j = 0
+        while True:
+            (x, x_ends), (y, y_ends) = a[i], b[j]
+            across = self.rank.get((x, y), NEVER)
+            if across < x_ends and across <= y_ends and across != NEVER:
+                return False
+            if x_ends == y_ends == NEVER:
+                return True
+            if x_ends <= y_ends:
+                i += 1
+            else:
+                j += 1
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """Token ids of distinct ``words``, each shared prefix encoded once."""
+        if len(self.apart) > REMEMBERED_PAIRS:
+            self.apart.clear()
+        token_at, reach, apart = self.ids.get, self.longest.get, self.apart
+        encoded: list[list[int]] = [[]] * len(words)
         path, last, start = b"", [-1], [0]  # for each prefix length: its last token and where that begins
-        for word in sorted(w.encode() for w in words):
+        for word, place in sorted((w.encode(), i) for i, w in enumerate(words)):
+            if words[place] in self.added:
+                encoded[place] = [self.added[words[place]]]
+                continue
             shared = len(commonprefix((path, word)))
             del last[shared + 1 :], start[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                longest = self.longest.get(word[max(0, end - 2) : end], 1)
-                for begin in range(max(0, end - longest), end):
-                    token = self.ids.get(word[begin:end])
-                    if token is not None and (begin == 0 or self.stay_apart(last[begin], token)):
-                        last.append(token)
-                        start.append(begin)
+                for begin in range(max(0, end - reach(word[max(0, end - 3) : end], 2)), end):
+                    token = token_at(word[begin:end])
+                    if token is None:
+                        continue
+                    if begin == 0:
+                        break
+                    pair = last[begin], token
+                    fits = apart.get(pair)
+                    if fits is None:
+                        fits = apart[pair] = self.stay_apart(*pair)
+                    if fits:
                         break
+                last.append(token)
+                start.append(begin)
             path, tokens, at = word, [], len(word)
             while at:
                 tokens.append(last[at])
                 at = start[at]
-            self.known[word.decode()] = tuple(tokens[::-1])
-            self.known_bytes += BYTES_PER_WORD + len(word)
+            encoded[place] = tokens[::-1]
+        return encoded
 
-    def encode_batch(self, texts: list[str]) -> list[list[int]]:
-        parts = [self.added_pattern.split(t) if self.added_pattern else [t] for t in texts]
-        words = [[w for p in part for w in ([p] if p in self.added else WORD_PATTERN.findall(p))] for part in parts]
-        if self.known_bytes > REMEMBERED_BYTES or len(self.apart) > REMEMBERED_PAIRS:
-            self.forget()
-        self.learn(set(chain.from_iterable(words)) - self.known.keys())
-        return [list(chain.from_iterable(map(self.known.__getitem__, w))) for w in words]
+    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of every text; null counts as empty."""
+        words = []
+        for find, text in zip(self.finders(texts), texts.to_pylist()):
+            parts = self.added_pattern.split(text or "") if self.added_pattern else [text or ""]
+            words.append([w for part in parts for w in ([part] if part in self.added else find(part))])
+        return self.words.encode_texts(words)
 
 
 def token_bytes(tokenizer: str) -> list[bytes]:
@@ -154,9 +150,9 @@ def token_bytes(tokenizer: str) -> list[bytes]:
 
 
 @lru_cache(maxsize=1)
-def encoder(tokenizer: str) -> BytePairEncoder:
+def encoder(tokenizer: str, rule: WordRule) -> BytePairEncoder:
     """One encoder per Python worker, kept between tasks."""
-    return BytePairEncoder(tokenizer)
+    return BytePairEncoder(tokenizer, rule)
 
 
 def read_tokenizer(path: str) -> str:
@@ -171,16 +167,12 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     Null and empty texts give no ids.  Repeated rows are encoded like others;
     other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, word_rule()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(shared.value)
-        try:
-            for block in blocks(batches):
-                ids = pa.array(bpe.encode_batch(texts_of(block)), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([block.column(0), ids], ["doc_id", "ids"])
-        finally:
-            bpe.forget()
+        bpe = encoder(*shared.value)
+        for block in blocks(batches):
+            yield pa.RecordBatch.from_arrays([block.column(0), bpe.encode_texts(block.column(1))], ["doc_id", "ids"])
 
     ship_library(docs.sparkSession)
     rows = docs.select("doc_id", F.col("text").cast("string"))

@@ -6,26 +6,21 @@ import base64
 import os
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
-from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models
 
 from journey_credit.llm.batches import blocks, joined_tokens, ship_library, texts_of
 from journey_credit.llm.bpe import byte_letters
+from journey_credit.llm.words import SPLIT_PATTERN, WordFinder, WordRule, WordTable, word_rule
 
-# How texts are cut before merging; each match is encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A place that no match of the pattern spans: a plain space behind anything but white space.
-BORDER = regex.compile(r"(?<=\S)(?= )")
-# Characters of a long text that are encoded at a time, give or take a word.
-PART_CHARS = 200_000
+# The printable character that stands for each byte while the library merges.
+LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 ENCODING = "ids array<int>, starts array<int>, ends array<int>"
 
 
@@ -46,51 +41,41 @@ def last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
-def ranked_tokenizer(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> str:
-    """The tokenizer, as the JSON text of the tokenizers library, that merges whatever has the lowest rank.
+def ranked_tokenizer(ranks: Mapping[bytes, int]) -> str:
+    """The model, as the JSON text of the tokenizers library, that merges whatever has the lowest rank.
 
     Merging by rank never looks outside a token while it makes it, so each
     token has exactly one last merge, and the list of these gives the same ids
-    as the ranks.  A match that is a token itself is taken whole.
+    as the ranks.  A word that is a token itself is taken whole.  Tokens are
+    spelled with one printable character per byte.
     """
-    letters = {b: c for c, b in byte_letters().items()}
-    spelled = {token: "".join(map(letters.__getitem__, token)) for token in ranks}
+    spelled = {token: token.decode("latin-1").translate(LETTERS) for token in ranks}
     merges = [last_merge(token, ranks) for token in sorted(ranks, key=ranks.__getitem__) if len(token) > 1]
     pairs = [(spelled[m[0]], spelled[m[1]]) for m in merges if len(m) == 2]
-    tokenizer = Tokenizer(models.BPE({spelled[t]: i for t, i in ranks.items()}, pairs, ignore_merges=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
-        [
-            pre_tokenizers.Split(Regex(pattern), "isolated"),
-            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
-        ]
-    )
-    return tokenizer.to_str()
+    return Tokenizer(models.BPE({spelled[t]: i for t, i in ranks.items()}, pairs, ignore_merges=True)).to_str()
 
 
-@lru_cache(maxsize=1)
-def loaded(tokenizer: str) -> Tokenizer:
-    """One tokenizer per Python worker.  Spark runs the tasks side by side, so it takes no threads of its own."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(tokenizer)
+class RankedEncoder:
+    """Cuts texts into words and has the tokenizers library merge the bytes of each."""
 
+    def __init__(self, tokenizer: str, rule: WordRule):
+        # Spark runs the tasks side by side, so the library takes no threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.finders = Tokenizer.from_str(tokenizer), WordFinder(rule)
+        self.words = WordTable(self.encode_words)
 
-def parts_of(text: str) -> list[str]:
-    """``text`` in parts of about ``PART_CHARS`` characters whose encodings can be joined."""
-    parts, start = [], 0
-    while len(text) - start > PART_CHARS and (border := BORDER.search(text, start + PART_CHARS)):
-        parts.append(text[start : border.start()])
-        start = border.start()
-    return [*parts, text[start:]]
+    def encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        spelled = [w.encode().decode("latin-1").translate(LETTERS) for w in words]
+        return (e.ids for e in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False))
 
+    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        return self.words.encode_texts([find(x or "") for find, x in zip(self.finders(texts), texts.to_pylist())])
 
-def encode_texts(texts: list[str], tokenizer: Tokenizer) -> pa.Array:
-    """The token ids of every text."""
-    parts = [parts_of(text) for text in texts]
-    encoded = [e.ids for e in tokenizer.encode_batch_fast([p for part in parts for p in part], add_special_tokens=False)]
-    bounds = np.concatenate([[0], np.cumsum([len(ids) for ids in encoded], dtype=np.int64)])
-    ends = [0, *accumulate(map(len, parts))]
-    flat = np.fromiter((i for ids in encoded for i in ids), np.int32, bounds[-1])
-    return pa.ListArray.from_arrays(pa.array(bounds[ends], pa.int32()), pa.array(flat))
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str, rule: WordRule) -> RankedEncoder:
+    """One encoder per Python worker, kept between tasks."""
+    return RankedEncoder(tokenizer, rule)
 
 
 def character_offsets(texts: list[str], ids: pa.Array, tokens: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -128,14 +113,14 @@ def encode_by_ranks(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str =
     """
     spark = docs.sparkSession
     ship_library(spark)
-    shared = spark.sparkContext.broadcast((ranked_tokenizer(ranks, pattern), by_rank(ranks)))
+    shared = spark.sparkContext.broadcast((ranked_tokenizer(ranks), word_rule(pattern), by_rank(ranks)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, tokens = loaded(shared.value[0]), pa.array(shared.value[1], pa.binary())
+        tokenizer, rule, spelled = shared.value
+        bpe, tokens = encoder(tokenizer, rule), pa.array(spelled, pa.binary())
         for block in blocks(batches):
-            texts = texts_of(block)
-            ids = encode_texts(texts, tokenizer)
-            columns = [block.column(0), ids, *character_offsets(texts, ids, tokens)]
+            ids = bpe.encode_texts(block.column(1))
+            columns = [block.column(0), ids, *character_offsets(texts_of(block), ids, tokens)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "starts", "ends"])
 
     rows = docs.select("doc_id", F.col("text").cast("string"))

@@ -271,6 +271,8 @@ def test_encoding_equals_the_tokenizers_library(spark):
     library = tokenizers.Tokenizer.from_file(path)
     rng = random.Random(4)
     texts = ["".join(rng.choice("aabbcd e  \n\t'sllé中😀12$.") for _ in range(rng.randrange(60))) for _ in range(400)]
+    characters = "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x110000)]))
+    texts += ["".join(f"a{c}1{c} {c}" for c in characters[i : i + 20_000]) for i in range(0, len(characters), 20_000)]
     texts += ["<|endoftext|>a<|endoftext|", "a" * 5000, "", None]
     encoded = with_decoded_text(encode_documents(table(spark, texts), read_tokenizer(path)), read_tokenizer(path))
     for r in encoded.collect():

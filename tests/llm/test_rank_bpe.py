@@ -8,17 +8,19 @@ import random
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from journey_credit.llm.rank_bpe import (
-    PART_CHARS,
-    SPLIT_PATTERN,
+    RankedEncoder,
     encode_by_ranks,
     ranked_token_digests,
+    ranked_tokenizer,
     read_ranks,
     with_decoded_bytes,
 )
+from journey_credit.llm.words import SPLIT_PATTERN, word_rule
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SCHEMA = "doc_id long, text string, ids string, data string"
@@ -43,12 +45,12 @@ def mixed_texts():
 
 
 def test_ids_equal_the_library_and_decode_exactly(spark, ranks, library):
-    long_text = " ".join(mixed_texts()) * (2 * PART_CHARS // 20_000 + 1)
+    long_text = " ".join(mixed_texts()) * 30
     texts = [*mixed_texts(), long_text, "<|endoftext|> it's", "a" * 5000, " " * 3000, "中" * 3000, "", None]
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
     docs = docs.unionAll(docs.where("doc_id < 3"))
     rows = with_decoded_bytes(encode_by_ranks(docs, ranks), ranks).collect()
-    assert len(rows) == len(texts) + 3 and len(long_text) > 2 * PART_CHARS
+    assert len(rows) == len(texts) + 3 and len(long_text) > 500_000
     for r in rows:
         text = texts[r.doc_id] or ""
         assert r.ids == library.encode_ordinary(text)
@@ -65,6 +67,13 @@ def test_offsets_cover_the_characters_of_each_token(spark, ranks, library):
         assert r.ends == [character[end - 1] + 1 for end in ends]
 
 
+def test_every_character_is_cut_like_in_the_library(ranks, library):
+    characters = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(f"a{c}1{c} {c}" for c in characters[i : i + 5000]) for i in range(0, len(characters), 5000)]
+    ids = RankedEncoder(ranked_tokenizer(ranks), word_rule()).encode_texts(pa.array(texts))
+    assert ids.to_pylist() == library.encode_ordinary_batch(texts)
+
+
 def test_digests_of_empty_and_split_texts(spark, ranks, library):
     digest = lambda data: hashlib.sha256(data).hexdigest()
     docs = spark.createDataFrame([(1, None), (2, "𓀀𓀁"), (None, "a b")], "doc_id long, text string")
