@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 import journey_credit
 
 BLOCK_BYTES = 1024 * 1024
+BLOCK_IDS = 512 * 1024
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
@@ -37,12 +38,19 @@ def texts_of(block: pa.RecordBatch, column: int = 1) -> list[str]:
     return [x or "" for x in block.column(column).to_pylist()]
 
 
-def joined_tokens(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+def joined_tokens(ids: pa.Array, tokens: pa.Array) -> Iterator[pa.Array]:
     """The bytes that each list of token ids stands for; ``tokens`` holds the bytes of token ``i`` at ``i``.
 
-    Null lists give no bytes.  The tokens of all lists lie one after the other
-    in memory, so only the places where lists begin have to be found.
+    Null lists give no bytes.  The result comes in blocks of about ``BLOCK_IDS`` ids.
     """
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    block = np.cumsum(sizes, dtype=np.int64) // BLOCK_IDS
+    starts = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1, [len(ids)]])
+    return (_joined(ids.slice(start, end - start), tokens) for start, end in zip(starts[:-1], starts[1:]))
+
+
+def _joined(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The tokens of all lists lie one after the other in memory, so only the places where lists begin have to be found."""
     spelled = tokens.cast(pa.large_binary()).take(ids.flatten())
     starts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
     ends = np.concatenate([[0], np.cumsum(pc.binary_length(spelled).to_numpy(zero_copy_only=False), dtype=np.int64)])

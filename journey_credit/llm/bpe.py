@@ -17,7 +17,7 @@ from journey_credit.llm.batches import blocks, joined_tokens, ship_library
 from journey_credit.llm.words import WordFinder, WordRule, WordTable, word_rule
 
 # Pairs of neighbouring tokens that a Python worker remembers between blocks.
-REMEMBERED_PAIRS = 200_000
+REMEMBERED_PAIRS = 100_000
 NEVER = 1 << 60
 
 
@@ -186,8 +186,8 @@ def with_decoded_text(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        data = joined_tokens(ids, pa.array(shared.value, pa.binary()))
-        return pa.array((x.as_py().decode("utf-8", "replace") for x in data), pa.string())
+        decoded = joined_tokens(ids, pa.array(shared.value, pa.binary()))
+        return pa.concat_arrays([pa.array((x.as_py().decode("utf-8", "replace") for x in b), pa.string()) for b in decoded])
 
     return encoded.withColumn("text", decode("ids"))
 

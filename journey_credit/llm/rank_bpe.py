@@ -140,7 +140,7 @@ def with_decoded_bytes(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFr
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return joined_tokens(ids, pa.array(shared.value, pa.binary()))
+        return pa.concat_arrays(list(joined_tokens(ids, pa.array(shared.value, pa.binary()))))
 
     return encoded.withColumn("data", decode("ids"))
 
