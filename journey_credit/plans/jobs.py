@@ -20,11 +20,15 @@ from journey_credit.operators import (
     attribution,
     cohorts,
     comparison,
+    confidence,
     fitted_propensity,
     propensity,
     quality,
     removal,
     reports,
+    sequences,
+    shapley,
+    survival,
 )
 from journey_credit.operators.cleaning import EmptyInputError, check_required_columns, normalize_headers
 from journey_credit.plans import attribution_run as run
@@ -259,6 +263,27 @@ def markov_channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     return removal.markov_channel_credit(_stages(spark, data_dir).clean)
 
 
+def shapley_channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit per channel by what it adds, on average, to every combination of the other channels."""
+    return shapley.shapley_channel_credit(_stages(spark, data_dir).clean)
+
+
+def credit_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue credit per model and channel with a 95% range, by redrawing whole journeys."""
+    s = _stages(spark, data_dir)
+    return confidence.credit_confidence(s.weights, attribution.builtin_models(), s.journeys.count())
+
+
+def conversion_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of journeys still open after each day, per first channel."""
+    return survival.conversion_survival(_stages(spark, data_dir).journeys)
+
+
+def frequent_channel_sequences(spark: SparkSession, data_dir: str, max_length: int = 4, min_share: float = 0.01) -> DataFrame:
+    """Channel sequences, with anything in between, that many journeys hold, and how often these convert."""
+    return sequences.frequent_channel_sequences(_stages(spark, data_dir).clean, max_length, min_share=min_share)
+
+
 def approx_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_channel_reach(_stages(spark, data_dir).clean)
 

@@ -9,6 +9,7 @@ from journey_credit.operators import archive_sql as h
 from journey_credit.operators import attribution_sql as a
 from journey_credit.operators import cleaning_sql as c
 from journey_credit.operators import comparison_sql as d
+from journey_credit.operators import insights_sql as i
 from journey_credit.operators import reports_sql as r
 from journey_credit.streaming import stream_sql as s
 
@@ -55,6 +56,8 @@ REFERENCE_SQL = {
     "refresh_journey_archive": h.REFRESH_JOURNEY_ARCHIVE_SQL,
     "acquisition_cohorts": h.ACQUISITION_COHORTS_SQL,
     "monthly_restatement": h.MONTHLY_RESTATEMENT_SQL,
+    "shapley_channel_credit": i.SHAPLEY_CHANNEL_CREDIT_SQL,
+    "conversion_survival": i.CONVERSION_SURVIVAL_SQL,
     "select_channels": d.SELECT_CHANNELS_SQL,
     "top_selected_channel": d.TOP_SELECTED_CHANNEL_SQL,
     "channel_display_table": d.CHANNEL_DISPLAY_TABLE_SQL,
