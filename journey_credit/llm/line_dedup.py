@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from journey_credit.llm.bit_filter import bit_filter, certain_misses, possible_matches
 from journey_credit.llm.text import text_or_empty
 from journey_credit.session import materialize
 
@@ -50,15 +51,20 @@ def drop_recurring_lines(
     repeat a ``doc_id`` count as one document.
     """
     needed = F.when(F.col("n_tokens") >= passage_tokens, passage_docs).otherwise(min_docs)
-    split = _lines(docs, depth, min_tokens, min_chars).withColumn("needed", needed)
-    every_line = materialize(split.drop("text"), "line-keys")
-    lines = every_line.where("leaf <> 0")
-    leaves = materialize(_recurring(lines, "leaf").select("leaf"), "line-leaves")
-    templates = _templates(split.join(leaves, "leaf", "left_semi"), min_tokens, min_constant)
+    keyed = lambda lines: _with_keys(lines, depth, min_tokens, min_chars).withColumn("needed", needed)
+    split = _lines(docs)
+    every_line = materialize(keyed(split).drop("text"), "line-keys")
+    # Few lines are in leaves with enough lines, or found again elsewhere; only these travel.
+    leaves = materialize(bit_filter(_common_leaves(every_line), F.col("leaf")), "line-leaves")
+    lines = possible_matches(every_line.where("leaf <> 0"), F.col("leaf"), leaves)
+    texts = materialize(bit_filter(lines, F.col("text_key")), "line-texts")
+    templates = _templates(keyed(possible_matches(split, F.col("text_key"), texts)), min_tokens, min_constant)
     found = materialize(
         lines.select("doc_id", "line_no", "line", "needed").join(templates, "line").drop("line"), "line-templates"
     )
-    passages = materialize(_passages(every_line, passage_tokens, passage_docs), "line-passages")
+    again = materialize(bit_filter(_in_other_docs(every_line, "line"), F.col("line")), "repeated-lines")
+    passages = _passages(possible_matches(every_line, F.col("line"), again), passage_tokens, passage_docs)
+    passages = materialize(passages, "line-passages")
     repeated = found.join(_recurring(found, "template"), "template").where("doc_id > first_doc")
     in_passages = passages.join(_recurring(passages, "passage"), "passage").where("doc_id > first_doc")
     dropped = (
@@ -67,38 +73,45 @@ def drop_recurring_lines(
         .groupBy(F.col("doc_id").alias("dropped_doc"))
         .agg(F.collect_set("line_no").alias("gone"))
     )
+    dropped = materialize(dropped, "dropped-lines")
+    # Documents that keep all lines stay where they are; the others travel once.  What is
+    # dropped grows with the corpus, so it is never broadcast.
+    rows, doc = docs.drop("n_dropped_lines"), F.xxhash64("doc_id")
+    losing = materialize(bit_filter(dropped, F.xxhash64("dropped_doc")), "shortened-docs")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
-    rows = docs.drop("n_dropped_lines")
-    return (
-        rows.join(dropped, F.col("doc_id") == F.col("dropped_doc"), "left")
+    shortened = (
+        possible_matches(rows, doc, losing)
+        .join(dropped.hint("merge"), F.col("doc_id") == F.col("dropped_doc"), "left")
         .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
         .withColumn("n_dropped_lines", F.coalesce(F.size("gone"), F.lit(0)).cast("long"))
         .select(*rows.columns, "n_dropped_lines")
     )
+    whole = certain_misses(rows, doc, losing).withColumn("n_dropped_lines", F.lit(0).cast("long"))
+    return shortened.unionByName(whole)
 
 
-def _lines(docs: DataFrame, depth: int, min_tokens: int, min_chars: int) -> DataFrame:
-    """One row per line that isn't blank: where it is, its text, a key for its tokens and its leaf of the tree.
+def _lines(docs: DataFrame) -> DataFrame:
+    """One row per line that isn't blank: where it is, its text and a key for that.
 
-    Lines too short to recur alone have 0 for a leaf; a null would make joins compute every leaf twice.  ``row`` tells rows with the same ``doc_id`` apart.
+    ``row`` tells rows with the same ``doc_id`` apart, and ``place`` counts the lines of a row that aren't blank.
     """
     # Splitting at a plain space is several times cheaper than at a pattern.
     spaced = F.regexp_replace(text_or_empty(), r"[\x09\x0B-\x0D]", " ")
     # Numbered before the split, which would otherwise give every line its own number.
     rows = docs.where("doc_id is not null").select("doc_id", F.monotonically_increasing_id().alias("row"), spaced.alias("text"))
-    lines = rows.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    tokens = _with_tokens(lines.where(F.trim("text") != ""), min_tokens)
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("text")))
+    filled = F.filter(numbered, lambda line: F.trim(line["text"]) != "")
+    lines = rows.select("doc_id", "row", F.posexplode(filled).alias("place", "line"))
+    return lines.select("doc_id", "row", "place", "line.*", F.xxhash64("line.text").alias("text_key"))
+
+
+def _with_keys(lines: DataFrame, depth: int, min_tokens: int, min_chars: int) -> DataFrame:
+    """``lines`` with ``n_tokens``, a key for the tokens and the leaf of the tree, 0 for lines too short to recur alone."""
     few = F.size("tokens") < min_tokens
     leading = F.when(few, F.col("tokens")).otherwise(F.transform(F.slice("tokens", 1, depth), _masked))
     leaf = F.when(~few | (F.length("text") >= min_chars), F.xxhash64(F.size("tokens"), leading)).otherwise(0)
-    return tokens.select(
-        "doc_id",
-        "row",
-        "line_no",
-        "text",
-        F.size("tokens").alias("n_tokens"),
-        F.xxhash64("tokens").alias("line"),
-        leaf.alias("leaf"),
+    return _with_tokens(lines, min_tokens).select(
+        *lines.columns, F.size("tokens").alias("n_tokens"), F.xxhash64("tokens").alias("line"), leaf.alias("leaf")
     )
 
 
@@ -117,11 +130,14 @@ def _masked(token: Column) -> Column:
 def _passages(lines: DataFrame, passage_tokens: int, passage_docs: int) -> DataFrame:
     """Shortest runs of two or more adjacent lines with ``passage_tokens`` or more, from every line on and up to every line.
 
-    If documents share a longer run, each of its lines is in a shared run of these.
+    If documents share a longer run, each of its lines is in a shared run of these.  ``lines`` may lack
+    lines that no other document has; runs end there.
     """
-    by_row = Window.partitionBy("row")
+    unbroken = F.col("place") - F.row_number().over(Window.partitionBy("row").orderBy("place"))
+    lines = lines.withColumn("unbroken", unbroken)
+    by_row = Window.partitionBy("row", "unbroken")
     placed = lines.select(
-        "doc_id", "row", "line_no", "line", "n_tokens", F.sum("n_tokens").over(by_row.orderBy("line_no")).alias("end")
+        "doc_id", "row", "unbroken", "line_no", "line", "n_tokens", F.sum("n_tokens").over(by_row.orderBy("line_no")).alias("end")
     ).withColumn("start", F.col("end") - F.col("n_tokens"))
     onward = by_row.orderBy("start").rangeBetween(0, passage_tokens - 1)
     back = by_row.orderBy("end").rangeBetween(1 - passage_tokens, 0)
@@ -142,6 +158,19 @@ def _passages(lines: DataFrame, passage_tokens: int, passage_docs: int) -> DataF
     )
 
 
+def _common_leaves(lines: DataFrame) -> DataFrame:
+    """Leaves with as many lines as a template needs documents, not all in one document."""
+    return (
+        lines.where("leaf <> 0").groupBy("leaf")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+        .where("n >= needed and a < b")
+    )
+
+
+def _in_other_docs(lines: DataFrame, key: str) -> DataFrame:
+    return lines.groupBy(key).agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+
+
 def _recurring(lines: DataFrame, key: str) -> DataFrame:
     """Values of ``key`` found in as many documents as needed, with the first of these."""
     return (
@@ -164,24 +193,16 @@ def _templates(lines: DataFrame, min_tokens: int, min_constant: float) -> DataFr
     tokens = materialize(
         _with_tokens(distinct, min_tokens)
         .select("leaf", "line", "n", "needed", "n_tokens", F.posexplode("tokens").alias("position", "token"))
-        .select(
-            "leaf", "line", "n", "needed", F.xxhash64("position", token).alias("token")
-        ),
+        .select("line", "n", "needed", "n_tokens", F.xxhash64("leaf", "position", token).alias("token")),
         "line-tokens",
     )
-    constant = (
-        tokens.groupBy("leaf", "token").agg(F.sum("n").alias("n"), F.max("needed").alias("needed"))
-        .where("n >= needed")
-        .select("leaf", "token", F.lit(1).alias("constant"))
-    )
+    constant = tokens.groupBy("token").agg(F.sum("n").alias("n"), F.max("needed").alias("needed")).where("n >= needed").select("token")
+    constant = materialize(constant, "constant-tokens")
+    possible = possible_matches(tokens.select("line", "n_tokens", "token"), F.col("token"), bit_filter(constant, F.col("token")))
     return (
-        tokens.join(constant, ["leaf", "token"], "left")
-        .groupBy("leaf", "line")
-        .agg(
-            F.bit_xor(F.when(F.col("constant") == 1, F.col("token"))).alias("constants"),
-            F.count("constant").alias("n_constant"),
-            F.count(F.lit(1)).alias("n_tokens"),
-        )
+        possible.join(constant, "token")
+        .groupBy("line")
+        .agg(F.bit_xor("token").alias("template"), F.count(F.lit(1)).alias("n_constant"), F.max("n_tokens").alias("n_tokens"))
         .where(F.col("n_constant") >= min_constant * F.col("n_tokens"))
-        .select("line", F.xxhash64("leaf", "constants").alias("template"))
+        .select("line", "template")
     )
