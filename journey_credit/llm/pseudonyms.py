@@ -23,17 +23,24 @@ EARLY, LATE = [d for d in DAYS if d.day <= 12], [d for d in DAYS if d.day > 12]
 MAY_HOLD_DATA = re.compile(r"[0-9@]")
 # Kinds in order of precedence where they could overlap.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
+    # Only tried where a name can begin, and names have at most 64 characters, so long tokens take no longer than others.
+    "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]{1,64}+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
     "date": r"(?<![\d.\-/])(?:\d{4}-\d\d?-\d\d?|\d\d?[./\-]\d\d?[./\-]\d{4})(?![\d\-/])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ \-]?|00[1-9]\d{0,2}[ \-])\(?\d{2,4}\)?(?:[ \-]?\d{2,4}){2,3}(?!\d)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ \-]?|00[1-9]\d{0,2}[ \-])\(?\d{1,4}\)?(?:[ \-]?\d{2,4}){2,4}(?!\d)",
     "social": r"(?<![\d\-])\d{3}-\d\d-\d{4}(?![\d\-])",
     "card": r"(?<![\d.\-])\d(?:[ \-]?\d){12,18}(?![\d\-])",
     # With a leading 0, or in the North American form of 3, 3 and 4 digits.
     "national": r"(?<![\w+.,\-/])(?:\(?0[1-9](?:\)?[ \-/]?\d){7,10}"
     r"|(?:1[ .\-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .\-])[2-9]\d\d[ .\-]\d{4})(?![\w\-/])",
 }
+# Country calling codes of one and two digits; all others have three.
+COUNTRY_CODES = (
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+    "81 82 84 86 90 91 92 93 94 95 98"
+).split()
+NORTH_AMERICAN = re.compile(r"(?:[2-9]\d\d){2}\d{4}")
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 
 
@@ -119,18 +126,27 @@ def _address(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str:
-    country = re.match(r"(?:\+|00)\d{1,3}?(?=\D)|\+\d", text)[0]
-    return country + characters_permuted(text[len(country) :], key, "phone +" + country.lstrip("+0"))
+    """Another number of the same country in the same form.
 
-
-def _national(text: str, key: bytes) -> str:
-    """Another number with the same leading 0 or 1, permuted until it is a possible one."""
-    lead = re.match(r"\(?0|1[ .\-]|", text)[0]
-    rest = text[len(lead) :]
+    Only the digits after the country code or leading 0 count, so all ways to write a number get one
+    pseudonym.  North American numbers are alike with and without their code.  The country
+    of a number that starts with a single 0 is unknown, so it isn't linked to its international form.
+    """
+    digits = re.sub(r"\D", "", text)
+    if text[0] == "+" or digits.startswith("00"):
+        lead = 0 if text[0] == "+" else 2
+        code = next((digits[lead : lead + n] for n in (1, 2) if digits[lead : lead + n] in COUNTRY_CODES), digits[lead : lead + 3])
+        lead += len(code)
+    else:
+        code, lead = ("0", 1) if digits[0] == "0" else ("1", len(digits) - 10)
+    number = digits[lead:]
+    possible = NORTH_AMERICAN if code == "1" and NORTH_AMERICAN.fullmatch(number) else re.compile(r"\d*" if number[0] == "0" else r"[1-9]\d*")
     while True:
-        rest = characters_permuted(rest, key, "national 0" if "0" in lead else "national")
-        if re.fullmatch(PATTERNS["national"], lead + rest):
-            return lead + rest
+        number = characters_permuted(number, key, "phone " + code)
+        if possible.fullmatch(number):
+            break
+    new = iter(digits[:lead] + number)
+    return re.sub(r"\d", lambda _: next(new), text)
 
 
 def _social(text: str, key: bytes) -> str | None:
@@ -157,7 +173,7 @@ REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
     "phone": _phone,
     "social": _social,
     "card": _card,
-    "national": _national,
+    "national": _phone,
 }
 
 

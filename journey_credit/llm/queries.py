@@ -27,9 +27,6 @@ MIX_EPOCHS = 2.0
 # UTF-8 bytes of text in one shard.
 SHARD_BYTES = 128 * 1024 * 1024
 
-# Pseudonyms are only as secret as their key: set CORPUS_PSEUDONYM_KEY for data that leaves your hands.
-PSEUDONYM_KEY = os.environ.get("CORPUS_PSEUDONYM_KEY", "example key").encode()
-
 
 def tokenizer() -> str:
     """The byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
@@ -79,8 +76,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text with personal data replaced by linked pseudonyms."""
-    return pseudonymize(documents(spark, folder), PSEUDONYM_KEY)
+    """Every document's text with personal data replaced by linked pseudonyms.
+
+    ``CORPUS_PSEUDONYM_KEY`` must hold the secret key: whoever knows it can undo them.
+    """
+    return pseudonymize(documents(spark, folder), os.environ["CORPUS_PSEUDONYM_KEY"].encode())
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -22,6 +23,7 @@ from journey_credit.llm.mixing import mixed_documents, mixing_plan, times_taken
 from journey_credit.llm.near_dedup import near_duplicates
 from journey_credit.llm.pseudonyms import check_digit, permuted, pseudonymized
 from journey_credit.llm.quality_classifier import classify_quality
+from journey_credit.llm.queries import pseudonymized_documents
 from journey_credit.llm.repetition import longest_repeats, repetition_rules
 from journey_credit.llm.sharding import assign_shards, write_shards
 
@@ -200,6 +202,32 @@ def test_pseudonyms_of_dates_and_phones_in_national_forms():
         assert pseudonymized(other, b"k") == (other, 0)
 
 
+def test_all_forms_of_a_phone_number_get_one_pseudonym():
+    # Numbers made up for this test.
+    forms = [["+49 30 1234567", "+49301234567", "+49-30-1234567", "0049 30 1234567", "+49 (30) 1234567"],
+             ["(212) 555-0123", "+1 212 555 0123", "+12125550123", "1-212-555-0123", "212.555.0123", "001 212 555 0123"],
+             ["+33 1 23 45 67 89", "+33123456789"], ["+353 1 234 5678", "+35312345678"], ["030 1234567", "(030) 1234567"]]
+    for same in forms:
+        new = [re.sub(r"\D", "", pseudonymized(f"call {text}.", b"k")[0]).lstrip("0") for text in same]
+        old = [re.sub(r"\D", "", text).lstrip("0") for text in same]
+        assert len({n[-9:] for n in new}) == 1 and all(a != b for a, b in zip(new, old, strict=True)), (same, new)
+        assert all(a[0] == b[0] for a, b, text in zip(new, old, same, strict=True) if text[0] == "+")
+
+
+def test_long_tokens_take_no_longer():
+    start = time.process_time()
+    token = "QUJD" * 250_000
+    assert pseudonymized(f"{token} a@b.example", b"k")[0].startswith(token)
+    assert pseudonymized("1a." * 300_000, b"k")[1] == 0
+    assert time.process_time() - start < 2
+
+
+def test_pseudonyms_need_a_key(spark, data_root, monkeypatch):
+    monkeypatch.delenv("CORPUS_PSEUDONYM_KEY", raising=False)
+    with pytest.raises(KeyError):
+        pseudonymized_documents(spark, f"{data_root}/sf0.001")
+
+
 def test_shards_fit_and_can_be_written(spark, tmp_path):
     docs = table(spark, [prose(i, 20) for i in range(300)])
     limit = 4000
