@@ -24,8 +24,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey_credit.operators import attribution, cleaning, journeys, quality
+from journey_credit.operators import attribution, quality
 from journey_credit.operators.cleaning import EmptyInputError
+from journey_credit.plans.stages import TouchStages
 from journey_credit.session import materialize
 from journey_credit.sources import storage
 
@@ -68,17 +69,17 @@ def new_output_folder(spark: SparkSession) -> str:
     return f"{warehouse}/attribution-runs/{uuid.uuid4().hex}"
 
 
-def run_attribution(spark: SparkSession, raw: DataFrame, output_root: str | None = None,
+def run_attribution(spark: SparkSession, landed: DataFrame | TouchStages, output_root: str | None = None,
                     models: dict | None = None, publish: bool = True) -> RunResult:
-    """Clean, roll up, credit and summarise ``raw``; check everything, then write and publish."""
+    """Clean, roll up, credit and summarise what landed; check everything, then write and publish.
+
+    Given as stages, rows that another job has cleaned are not cleaned again.
+    """
     models = models or attribution.builtin_models()
-    if raw.isEmpty():
+    stages = landed if isinstance(landed, TouchStages) else TouchStages(landed, (uuid.uuid4().hex,))
+    if stages.raw.isEmpty():
         raise EmptyInputError("no landed touchpoints")
-    prepared = materialize(cleaning.prepare_touchpoints(raw), "prepared-touches")
-    facts = materialize(cleaning.journey_facts(prepared), "journey-facts")
-    clean = materialize(cleaning.clean_touchpoints(prepared, facts), "clean-touches")
-    quarantine = cleaning.quarantined_touchpoints(facts)
-    summary_rows = journeys.journey_summary(clean, facts)
+    clean, quarantine, summary_rows = stages.clean, stages.quarantine, stages.journeys
     credits = materialize(attribution.touchpoint_credits(clean, models), "touchpoint-credits")
     channel = attribution.channel_summary_from_credits(credits)
 

@@ -9,11 +9,12 @@ also happen before it returns.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from journey_credit.functions.vocab import CHANNEL_EFFECTIVENESS
 from journey_credit.operators import (
     approx,
     archive,
@@ -56,6 +57,7 @@ def clean_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
         raise EmptyInputError("no landed touchpoints")
     for rule in quality.validate_raw(s.raw).collect():
         LOG.info("landed touchpoints: %s", rule)
+    LOG.info("exact repeats removed: %d", s.raw.count() - s.prepared.count())
     return s.clean
 
 
@@ -73,8 +75,8 @@ def quarantine_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summary row per clean journey, including the full channel path."""
-    return _stages(spark, data_dir).journeys
+    """One summary row per clean journey, including the full channel path; published as a table."""
+    return _published(storage.JOURNEY_TABLE, _stages(spark, data_dir).journeys)
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,20 +90,14 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Attribution ----------------------------------------------------------------
 
 def touchpoint_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit rows per (touch, model) of every converted clean journey, written once the checks pass."""
+    """Credit rows per (touch, model) of every converted clean journey, published once the checks pass."""
     s = _stages(spark, data_dir)
-    return _checked(s.clean, s.credits)
-
-
-def _checked(clean: DataFrame, credits: DataFrame) -> DataFrame:
-    """Refuse input that can't be credited and credits that don't add up; write the others and read them back."""
-    run.check_attribution(clean, credits)
-    return materialize(credits, "touchpoint-credits")
+    return _published(storage.CREDITS_TABLE, s.credits, lambda written: run.check_attribution(s.clean, written))
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit per (model, channel) with shares and a dense revenue rank, as a written table."""
-    return materialize(_stages(spark, data_dir).channel_summary, "channel-summary")
+    """Credit per (model, channel) with shares and a dense revenue rank, published as a table."""
+    return _published(storage.SUMMARY_TABLE, _stages(spark, data_dir).channel_summary)
 
 
 def campaign_credit_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,22 +136,11 @@ def custom_model_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.touchpoint_credits(_stages(spark, data_dir).clean, models)
 
 
-CHANNEL_STRENGTH = {
-    "Paid Search": 0.35,
-    "Organic Search": 0.28,
-    "Paid Social": 0.20,
-    "Organic Social": 0.12,
-    "Email": 0.38,
-    "Display": 0.10,
-    "Referral": 0.32,
-    "Direct": 0.40,
-}
-
-
-def channel_strength_credits(spark: SparkSession, data_dir: str, scores: Mapping[str, float] = CHANNEL_STRENGTH) -> DataFrame:
+def channel_strength_credits(spark: SparkSession, data_dir: str, scores: Mapping[str, float] = CHANNEL_EFFECTIVENESS) -> DataFrame:
     """Credits under a model that shares each conversion by the strength of the touched channels."""
     clean = _stages(spark, data_dir).clean
-    return _checked(clean, attribution.touchpoint_credits(clean, {"Channel Strength": attribution.by_channel(scores)}))
+    credits = attribution.touchpoint_credits(clean, {"Channel Strength": attribution.by_channel(scores)})
+    return _published("channel_strength_credits", credits, lambda written: run.check_attribution(clean, written))
 
 
 # Checks ---------------------------------------------------------------------
@@ -177,7 +162,7 @@ def validate_attribution_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_weights(_stages(spark, data_dir).credits)
+    return quality.validate_model_weights(_stages(spark, data_dir).weights, attribution.builtin_models())
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,8 +280,8 @@ def approx_assisted_conversion_rate(spark: SparkSession, data_dir: str) -> DataF
 # Cross-model comparison ------------------------------------------------------
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attributed revenue of every channel under every model, as a written table."""
-    return materialize(comparison.model_comparison(_stages(spark, data_dir).channel_summary), "model-comparison")
+    """Attributed revenue of every channel under every model, published as a table."""
+    return _published("attribution_model_comparison", comparison.model_comparison(_stages(spark, data_dir).channel_summary))
 
 
 def average_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,13 +330,18 @@ def refresh_journey_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published("journey_archive_refreshed", archive.refreshed_archive(_archive(spark, data_dir), journeys))
 
 
-def _published(name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` to the warehouse and point the catalog name at it; the rows as written."""
+def _published(name: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Write ``df`` to the warehouse and point the catalog name at it; the rows as written.
+
+    ``check`` sees the written rows first.  If it raises, the name keeps its earlier table.
+    """
     spark = df.sparkSession
     path = f"{run.new_output_folder(spark)}/{name}"
-    df.write.parquet(path)
+    df.write.partitionBy(*storage.LAYOUTS.get(name, storage.Layout()).partition_by).parquet(path)
+    if check:
+        check(spark.read.parquet(path))
     storage.publish_tables(spark, {name: path}, {name: df.schema})
-    return spark.read.parquet(path)
+    return spark.table(name).select(df.columns)
 
 
 # Dashboard over a published channel summary ----------------------------------
@@ -409,24 +399,24 @@ def export_selection(spark: SparkSession, data_dir: str, model: str | None = Non
 
 def attribution_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job; returns the published channel summary."""
-    result = run.run_attribution(spark, _stages(spark, data_dir).raw)
+    result = run.run_attribution(spark, _stages(spark, data_dir))
     return result.channel_summary
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four stage tables under their fixed names; ``table_name, row_count``."""
-    return run.run_attribution(spark, _stages(spark, data_dir).raw).counts
+    return run.run_attribution(spark, _stages(spark, data_dir)).counts
 
 
 def verify_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, then compare every published table's rows with its stage output."""
-    result = run.run_attribution(spark, _stages(spark, data_dir).raw)
+    result = run.run_attribution(spark, _stages(spark, data_dir))
     return storage.verify_row_counts(spark, result.source_rows)
 
 
 def table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stage tables with their layouts; one row per table and access path with its files."""
-    result = run.run_attribution(spark, _stages(spark, data_dir).raw, publish=False)
+    result = run.run_attribution(spark, _stages(spark, data_dir), publish=False)
     rows = []
     for name, path in result.paths.items():
         layout = storage.LAYOUTS[name]
