@@ -23,6 +23,9 @@ from journey_credit.operators import (
     comparison,
     confidence,
     fitted_propensity,
+    frequency,
+    identities,
+    overlap,
     propensity,
     quality,
     removal,
@@ -30,6 +33,7 @@ from journey_credit.operators import (
     sequences,
     shapley,
     survival,
+    visits,
 )
 from journey_credit.operators.cleaning import EmptyInputError, check_required_columns, normalize_headers
 from journey_credit.plans import attribution_run as run
@@ -37,7 +41,7 @@ from journey_credit.plans.stages import TouchStages
 from journey_credit.session import checkpoint_dir, materialize, run_dir
 from journey_credit.sources import storage
 from journey_credit.sources.summary_reader import read_channel_summary as validated_summary
-from journey_credit.sources.tables import read_channel_credit_export, read_journey_archive
+from journey_credit.sources.tables import read_channel_credit_export, read_journey_archive, read_table
 
 
 LOG = logging.getLogger(__name__)
@@ -269,6 +273,32 @@ def frequent_channel_sequences(spark: SparkSession, data_dir: str, max_length: i
     return sequences.frequent_channel_sequences(_stages(spark, data_dir).clean, max_length, min_share=min_share)
 
 
+def customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind every customer id, by touches that were delivered under several ids."""
+    return identities.customer_identities(_stages(spark, data_dir).raw)
+
+
+def touch_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the customer last touched each channel before each conversion, in any journey."""
+    return visits.touch_before_purchase(_stages(spark, data_dir).clean)
+
+
+def frequency_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate by number of touches on each channel, with the closest rates that never fall."""
+    return frequency.frequency_response(_stages(spark, data_dir).clean)
+
+
+def channel_overlap(spark: SparkSession, data_dir: str, first_month: str | None = None, last_month: str | None = None) -> DataFrame:
+    """Journeys that pairs of channels share, answered from the published table ``channel_monthly_reach``."""
+    reach = _published("channel_monthly_reach", overlap.monthly_reach(_stages(spark, data_dir).clean))
+    return overlap.channel_overlap(reach, first_month, last_month)
+
+
+def sessionized_events(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits in the site's event log ``events``."""
+    return visits.sessionized_events(read_table(spark, data_dir, "events"), gap_minutes)
+
+
 def approx_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_channel_reach(_stages(spark, data_dir).clean)
 

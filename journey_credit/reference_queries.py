@@ -1,7 +1,7 @@
 """Reference SQL per query name, for checking the Spark jobs against DuckDB.
 
 Each statement reads the views ``touch_raw``, ``touch_relanded``,
-``journey_archive`` and ``channel_credit_export``.  Approximate queries and jobs whose result is a
+``journey_archive``, ``channel_credit_export`` and ``events``.  Approximate queries and jobs whose result is a
 write or a layout have no entry.
 """
 
@@ -58,6 +58,10 @@ REFERENCE_SQL = {
     "monthly_restatement": h.MONTHLY_RESTATEMENT_SQL,
     "shapley_channel_credit": i.SHAPLEY_CHANNEL_CREDIT_SQL,
     "conversion_survival": i.CONVERSION_SURVIVAL_SQL,
+    "customer_identities": i.CUSTOMER_IDENTITIES_SQL,
+    "sessionized_events": i.SESSIONIZED_EVENTS_SQL,
+    "touch_before_purchase": i.TOUCH_BEFORE_PURCHASE_SQL,
+    "frequency_response": i.FREQUENCY_RESPONSE_SQL,
     "select_channels": d.SELECT_CHANNELS_SQL,
     "top_selected_channel": d.TOP_SELECTED_CHANNEL_SQL,
     "channel_display_table": d.CHANNEL_DISPLAY_TABLE_SQL,

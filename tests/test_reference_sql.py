@@ -18,7 +18,7 @@ FOLDERS = ("sf0.01", "odd")
 def folder(request, data_root):
     path = f"{data_root}/{request.param}"
     con = duckdb.connect()
-    for t in ("touch_raw", "touch_relanded", "journey_archive", "channel_credit_export"):
+    for t in ("touch_raw", "touch_relanded", "journey_archive", "channel_credit_export", "events"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
     return path, con
 
