@@ -2,7 +2,7 @@
 
 Journeys are walks between channels in which only the current channel decides
 the next step.  Spark counts the steps; the table of counts has one row per
-pair of channels, so the small linear systems over it are solved directly.
+pair of channels, and one inverse of it, taken on the driver, serves some thousands of channels.
 """
 
 from __future__ import annotations
@@ -60,14 +60,12 @@ def removal_effects(steps: Iterable[Row]) -> dict[str, float]:
     if not wins.any():
         raise AttributionInputError("no journey converted")
     moves, wins = moves / leaving[:, None], wins / leaving
-
-    def chance(without: int | None = None) -> float:
-        open_ = moves.copy()
-        if without is not None:
-            open_[:, without] = 0
-        return np.linalg.solve(np.eye(len(places)) - open_, wins)[0]
-
-    return {c: max(0.0, float(1 - chance(i) / chance())) for c, i in places.items() if c is not None}
+    # How often a walk from one channel comes by another.  Walks that meet a channel go on from there like
+    # all that start in it, so one inverse tells what is lost without each of them.
+    visits = np.linalg.inv(np.eye(len(places)) - moves)
+    chances = visits @ wins
+    lost = visits[0] / visits.diagonal() * chances / chances[0]
+    return {c: float(lost[i]) for c, i in places.items() if c is not None}
 
 
 def markov_channel_credit(clean: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Models learnt from journeys, against plain Python on small tables and what they promise on larger ones."""
 
+import datetime as dt
 import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from journey_credit.functions.vocab import CHANNELS
-from journey_credit.operators import fitted_propensity, removal
+from journey_credit.operators import cohorts, fitted_propensity, removal
 from journey_credit.operators.attribution import AttributionInputError
 from journey_credit.plans import jobs
 from journey_credit.plans.stages import TouchStages
@@ -47,6 +49,15 @@ def test_removal_effects_match_a_step_by_step_walk(spark, example, monkeypatch,
     assert math.isclose(sum(r.attributed_revenue for r in got.values()), 300)
 
 
+def test_removal_effects_of_many_channels():
+    # Made-up walks over 2,000 channels, half of which convert after one more step.
+    steps = [Row(channel=None, next=f"c{i}", converted=None, steps=1) for i in range(2000)]
+    steps += [Row(channel=f"c{i}", next=None, converted=i % 2, steps=1) for i in range(2000)]
+    effects = removal.removal_effects(steps)
+    assert len(effects) == 2000 and math.isclose(sum(effects.values()), 1)
+    assert all(math.isclose(effects[f"c{i}"], i % 2 / 1000, abs_tol=1e-12) for i in range(2000))
+
+
 def test_learnt_models_need_conversions(example):
     lost = TouchStages(example.where("journey_id = 'JD'")).clean
     with pytest.raises(AttributionInputError):
@@ -80,3 +91,13 @@ def test_refreshing_an_archive_again_changes_nothing(spark, data_root):
     assert again.exceptAll(refreshed.select(again.columns)).isEmpty() and again.count() == refreshed.count()
     assert archive_drift(refreshed, journeys).isEmpty() and not jobs.archive_drift(spark, folder).isEmpty()
     assert spark.table("journey_archive_refreshed").agg(F.count("*")).first()[0] == refreshed.count()
+
+
+def test_a_journey_that_converts_every_month_is_restated_once(make_raw):
+    # One made-up journey with a conversion in each of 24 months.
+    times = [dt.datetime(2023 + m // 12, m % 12 + 1, 5) for m in range(24)]
+    rows = [("C", "J", f"T{i}", str(i + 1), str(t), "Email", "N", "Mobile", 1, 1, 10.0, t) for i, t in enumerate(times)]
+    stages = TouchStages(make_raw(rows))
+    assert cohorts._single_conversion_months(stages.prepared).collect() == [("J", "2023-01")]
+    got = cohorts.monthly_restatement(stages.prepared, stages.journeys).collect()
+    assert [(r.conversion_month, r.month_end_conversions, r.final_conversions) for r in got] == [("2023-01", 1, 0)]
