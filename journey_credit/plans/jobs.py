@@ -500,6 +500,12 @@ def stream_channel_summary(spark: SparkSession, landing_dir: str, root: str | No
     return _stream_tables(spark, landing_dir, root, files_per_batch).channel_summary()
 
 
+def stream_dormant_journeys(spark: SparkSession, landing_dir: str, root: str | None = None,
+                            files_per_batch: int = 1000, days: int = 30) -> DataFrame:
+    """Stream landed touch files; unconverted journeys that have gone quiet, after all rows."""
+    return _stream_tables(spark, landing_dir, root, files_per_batch).dormant_journeys(days)
+
+
 def stream_monthly_trend(spark: SparkSession, landing_dir: str, root: str | None = None,
                          files_per_batch: int = 1000) -> DataFrame:
     """Stream landed touch files and keep the monthly trend current; the trend after all rows."""

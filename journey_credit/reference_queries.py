@@ -71,5 +71,6 @@ REFERENCE_SQL = {
     "stream_journey_summary": c.JOURNEY_SUMMARY_SQL,
     "stream_touchpoint_credits": a.TOUCHPOINT_CREDITS_SQL,
     "stream_channel_summary": a.CHANNEL_SUMMARY_SQL,
+    "stream_dormant_journeys": s.STREAM_DORMANT_JOURNEYS_SQL,
     "stream_monthly_trend": s.STREAM_MONTHLY_TREND_SQL,
 }
