@@ -207,7 +207,8 @@ def _across_components(members: DataFrame, components: DataFrame, sets: DataFram
 
     Orders each set by how rare its shingles are.  Of two sets that need k
     shingles in common, the first common one has at most size - k before it
-    in either set.
+    in either set.  For the smaller set that is a ninth of it at 80 percent, for the larger a fifth.
+    So pages of one template that differ in a little more than is allowed hardly ever meet.
     """
     named = members.join(components.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
@@ -237,19 +238,19 @@ def _across_components(members: DataFrame, components: DataFrame, sets: DataFram
         .drop("count"),
         "near-prefixes",
     )
-    x, y = prefixes.where("outside").alias("x"), prefixes.alias("y")
+    smaller = prefixes.where((100 + percent) * F.col("before") <= (100 - percent) * F.col("n"))
+    pairs = _sharing(smaller.where("outside"), prefixes, percent).unionByName(_sharing(smaller, prefixes.where("outside"), percent))
+    return pairs.distinct()
+
+
+def _sharing(smaller: DataFrame, larger: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different components, the first not larger, that share a shingle early enough in both."""
+    x, y = smaller.alias("x"), larger.alias("y")
     needed = percent * (F.col("x.n") + F.col("y.n"))
     room = lambda side: (100 + percent) * (F.col(f"{side}.n") - F.col(f"{side}.before")) >= needed
-    return (
-        x.join(
-            y,
-            (F.col("x.shingle") == F.col("y.shingle"))
-            & (F.col("x.component") != F.col("y.component"))
-            & room("x")
-            & room("y"),
-        )
-        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-        .distinct()
+    met = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+    return x.join(y, met & (F.col("x.n") <= F.col("y.n")) & room("x") & room("y")).select(
+        F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")
     )
 
 

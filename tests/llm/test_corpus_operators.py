@@ -248,7 +248,7 @@ def test_near_duplicates_match_brute_force(spark):
             copy = list(base)
             for _ in range(rng.randrange(6)):
                 copy[rng.randrange(60)] = f"n{rng.randrange(99999)}"
-            texts.append(" ".join(copy))
+            texts.append(" ".join(copy[rng.randrange(5) :] + [f"m{rng.randrange(99999)}"] * rng.choice([0, 0, 3])))
     texts += ["x", "X", "x y", None, ""]
     sets = []
     for t in texts:
