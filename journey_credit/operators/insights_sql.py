@@ -6,20 +6,23 @@ from journey_credit.operators.cleaning_sql import CLEAN_CTE, FACTS_CTE, JOURNEYS
 _ROLLED_UP = with_ctes(PREPARED_CTE, FACTS_CTE, CLEAN_CTE, JOURNEYS_CTE)
 
 # Every channel joins every combination of the channels that are touched at all.
-SHAPLEY_CHANNEL_CREDIT_SQL = _ROLLED_UP + f""",
-named AS (SELECT journey_id, CASE WHEN channel IN {CHANNELS} THEN channel ELSE 'Other' END AS channel FROM clean),
-players AS (SELECT channel, CAST(1 << (row_number() OVER () - 1) AS BIGINT) AS bit FROM (SELECT DISTINCT channel FROM named)),
-masks AS (SELECT journey_id, bit_or(bit) AS mask FROM named JOIN players USING (channel) GROUP BY journey_id),
-combinations AS (SELECT range AS mask FROM range((SELECT 1 << count(*) FROM players))),
+SHAPLEY_CHANNEL_CREDIT_SQL = with_ctes(PREPARED_CTE, FACTS_CTE, CLEAN_CTE) + f""",
+journeys AS MATERIALIZED (
+  SELECT bit_or(CAST(1 << coalesce(list_position({[*CHANNELS]}, channel), 0) AS BIGINT)) AS mask,
+         max(converted) AS converted, sum(conversion_value) AS revenue
+  FROM clean GROUP BY journey_id),
+everyone AS (SELECT bit_or(mask) AS mask, CAST(bit_count(bit_or(mask)) AS INTEGER) AS n, count(*) AS journeys FROM journeys),
+players AS (SELECT CAST(1 << range AS BIGINT) AS bit, {["Other", *CHANNELS]}[range + 1] AS channel
+            FROM range({len(CHANNELS) + 1}), everyone WHERE mask & (1 << range) > 0),
 worth AS (
-  SELECT c.mask, coalesce(avg(converted), 0) AS v, coalesce(avg(conversion_value), 0) AS w
-  FROM combinations c LEFT JOIN (masks JOIN journeys USING (journey_id)) m ON m.mask & c.mask = m.mask GROUP BY c.mask),
+  SELECT c.range AS mask, coalesce(avg(converted), 0) AS v, coalesce(avg(revenue), 0) AS w
+  FROM range({2 ** (len(CHANNELS) + 1)}) c JOIN everyone e ON c.range & e.mask = c.range
+  LEFT JOIN journeys j ON j.mask & c.range = j.mask GROUP BY c.range),
 joined AS (
-  SELECT channel, after.v - before.v AS v, after.w - before.w AS w,
+  SELECT channel, after.v - before.v AS v, after.w - before.w AS w, journeys,
          factorial(bit_count(before.mask)) * factorial(n - bit_count(before.mask) - 1) / factorial(n) AS share
-  FROM (SELECT *, CAST(count(*) OVER () AS INTEGER) AS n FROM players) JOIN worth before ON before.mask & bit = 0 JOIN worth after ON after.mask = before.mask + bit)
-SELECT channel, sum(share * v) * (SELECT count(*) FROM journeys) AS attributed_conversions,
-       sum(share * w) * (SELECT count(*) FROM journeys) AS attributed_revenue
+  FROM everyone, players JOIN worth before ON before.mask & bit = 0 JOIN worth after ON after.mask = before.mask + bit)
+SELECT channel, sum(share * v * journeys) AS attributed_conversions, sum(share * w * journeys) AS attributed_revenue
 FROM joined GROUP BY channel"""
 
 CONVERSION_SURVIVAL_SQL = _ROLLED_UP + """,
