@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from journey_credit.operators import cleaning
+from journey_credit.operators import cleaning, journeys
 
 CHANNELS = ("Email", "Direct", "Display")
 
@@ -45,3 +45,12 @@ def test_repeated_ids_are_found_without_a_second_shuffle_of_ids(touches):
     found = cleaning.duplicate_id_journeys(prepared.unionByName(resent))
     assert {r["journey_id"] for r in found.collect()} == {"J3", "J4", "J9"}
     assert "hashpartitioning(touchpoint_id" not in plan(found)
+
+
+def test_paths_of_long_journeys_take_two_shuffles(touches):
+    prepared = cleaning.prepare_touchpoints(touches).localCheckpoint()
+    paths = journeys.journey_paths(prepared)
+    by_journey = {r["journey_id"]: r["journey_path"] for r in paths.collect()}
+    assert by_journey["J0"] == " > ".join(CHANNELS[k % 3] for k in range(1, 151))
+    assert by_journey["J7"] == "Direct > Display > Email > Direct > Display"
+    assert plan(journeys.journey_paths(prepared)).count("Exchange") == 2
