@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from journey_credit.operators import cleaning, journeys
+from journey_credit import session
+from journey_credit.operators import attribution, cleaning, journeys
 
 CHANNELS = ("Email", "Direct", "Display")
 
@@ -54,3 +55,23 @@ def test_paths_of_long_journeys_take_two_shuffles(touches):
     assert by_journey["J0"] == " > ".join(CHANNELS[k % 3] for k in range(1, 151))
     assert by_journey["J7"] == "Direct > Display > Email > Direct > Display"
     assert plan(journeys.journey_paths(prepared)).count("Exchange") == 2
+
+
+def test_large_tables_are_dealt_over_as_many_tasks_as_they_take(touches, spark, monkeypatch):
+    parallelism = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(session, "ROWS_PER_TASK", touches.count() // (3 * parallelism))
+    slices = session.slices_for(touches)
+    assert slices >= 3 * parallelism
+    prepared = cleaning.prepare_touchpoints(touches, slices)
+    assert prepared.rdd.getNumPartitions() == slices and prepared.count() == 300
+    assert session.slices_for(touches.limit(1)) is None
+
+
+def test_journeys_are_checked_and_credited_without_sorting_their_touches(touches):
+    prepared = cleaning.prepare_touchpoints(touches).localCheckpoint()
+    facts = cleaning.journey_facts(prepared)
+    assert "SortAggregate" not in plan(facts)
+    clean = cleaning.clean_touchpoints(prepared, facts.localCheckpoint())
+    weights = attribution.credited_touches(clean.localCheckpoint())
+    for joined in (clean, weights):
+        assert "ShuffledHashJoin" in plan(joined) and "SortMergeJoin" not in plan(joined)
