@@ -3,7 +3,7 @@
 Order of work:
 
 1. prepare the landed rows and check every journey against the input rules;
-2. write the prepared rows, journey facts, clean touches and credits under the
+2. write the prepared rows, journey facts, clean touches and their weights under the
    cluster's checkpoint folder, so the checks and the writes read the same
    rows without recomputing them;
 3. run every check (required columns, rows present, attribution input,
@@ -19,12 +19,14 @@ them as they were, and a rerun after a stop publishes complete tables again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journey_credit.operators import attribution, quality
+from journey_credit.operators.attribution import WeightRule
 from journey_credit.operators.cleaning import EmptyInputError
 from journey_credit.plans.stages import TouchStages
 from journey_credit.session import materialize
@@ -47,15 +49,25 @@ class RunResult:
 QUARANTINE_FOLDER = "quarantined_touchpoints"
 
 
-def check_attribution(clean: DataFrame, credits: DataFrame, atol: float = 1e-8, rtol: float = 1e-5) -> None:
-    """Eager gate: converted journeys with revenue exist, weights sum to 1, totals reconcile."""
+def check_attribution(
+    clean: DataFrame, credits: DataFrame, weights: DataFrame | None = None, models: Sequence[str] = (),
+    atol: float = 1e-8, rtol: float = 1e-5,
+) -> None:
+    """Eager gate: converted journeys with revenue exist, weights sum to 1, totals reconcile.
+
+    Given the ``weights`` that the credits of ``models`` come from, sums them once per journey, not per model.
+    """
     gate = quality.validate_attribution_input(clean).first()
     if gate is None or not gate["passes"]:
         raise AttributionCheckError(
             f"attribution input fails: converted journeys {gate['converted_journeys'] if gate else 0}, "
             f"without revenue {gate['journeys_without_revenue'] if gate else 0}"
         )
-    off = quality.validate_weights(credits, atol, rtol).where(~F.col("passes")).collect()
+    sums = (
+        quality.validate_weights(credits, atol, rtol) if weights is None
+        else quality.validate_model_weights(weights, list(models), atol, rtol)
+    )
+    off = sums.where(~F.col("passes")).collect()
     if off:
         raise AttributionCheckError("weights do not sum to 1 for models: " + ", ".join(r["model"] for r in off))
     bad = quality.reconcile_totals(credits, clean).where(~(F.col("conversions_match") & F.col("revenue_match"))).collect()
@@ -63,6 +75,14 @@ def check_attribution(clean: DataFrame, credits: DataFrame, atol: float = 1e-8,
         raise AttributionCheckError("credited totals do not reconcile for models: " + ", ".join(r["model"] for r in bad))
 
 
+def write_credits(weights: DataFrame, models: Mapping[str, WeightRule], path: str) -> int:
+    """Write the credit table; touches are moved once, and fan out over the models as they are written."""
+    return storage.write_laid_out(
+        weights, path, storage.LAYOUTS[storage.CREDITS_TABLE],
+        expand=lambda touches: attribution.credits_from_weights(touches, models), times=len(models),
+    )
+
+
 def new_output_folder(spark: SparkSession) -> str:
     """A fresh folder in the warehouse for the tables of one run."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
@@ -80,10 +100,11 @@ def run_attribution(spark: SparkSession, landed: DataFrame | TouchStages, output
     if stages.raw.isEmpty():
         raise EmptyInputError("no landed touchpoints")
     clean, quarantine, summary_rows = stages.clean, stages.quarantine, stages.journeys
-    credits = materialize(attribution.touchpoint_credits(clean, models), "touchpoint-credits")
-    channel = attribution.channel_summary_from_credits(credits)
+    weights = materialize(attribution.model_weights(clean, models), "touch-weights")
+    credits = attribution.credits_from_weights(weights, models)
+    channel = attribution.channel_summary_from_weights(weights, models)
 
-    check_attribution(clean, credits)
+    check_attribution(clean, credits, weights, list(models))
 
     folder = output_root.rstrip("/") if output_root else new_output_folder(spark)
     paths = {
@@ -98,7 +119,11 @@ def run_attribution(spark: SparkSession, landed: DataFrame | TouchStages, output
         storage.CREDITS_TABLE: credits,
         storage.SUMMARY_TABLE: channel,
     }
-    source_rows = {name: storage.write_laid_out(df, paths[name], storage.LAYOUTS[name]) for name, df in frames.items()}
+    source_rows = {
+        name: write_credits(weights, models, paths[name]) if name == storage.CREDITS_TABLE
+        else storage.write_laid_out(df, paths[name], storage.LAYOUTS[name])
+        for name, df in frames.items()
+    }
     quarantine.write.mode("overwrite").parquet(f"{folder}/{QUARANTINE_FOLDER}")
     schemas = {name: df.schema for name, df in frames.items()}
     counts = storage.publish_tables(spark, paths, schemas) if publish else None

@@ -9,7 +9,7 @@ with :func:`resume_publication` or by publishing again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from journey_credit.functions.columns import parse_timestamp
 from journey_credit.operators.cleaning import EmptyInputError, MissingColumnsError, check_required_columns, normalize_headers
+from journey_credit.session import tasks_for
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -163,20 +164,30 @@ LAYOUTS = {
 }
 
 
-def write_laid_out(df: DataFrame, path: str, layout: Layout, partitions: int | None = None) -> int:
+def write_laid_out(
+    df: DataFrame, path: str, layout: Layout, partitions: int | None = None,
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows, times: int = 1,
+) -> int:
     """Write Parquet with the layout's partition folders, range clustering, sort and bloom filters.
 
     Ranges begin with the partition columns, so a range lies in one or a few
     partition folders and the number of files stays near the number of
     ranges.  Ranges (rather than hashes of the key) also split a very large
     journey across files.  Returns the number of rows handed to the writer.
+
+    ``expand`` makes the table's rows, ``times`` as many, from those of ``df``
+    once these are in their ranges, so that only the fewer rows move.  Columns that it adds are
+    no part of the ranges.  A large table gets as many ranges as it takes to sort each in memory.
     """
     out = df
     if layout.range_by:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *layout.partition_by, *layout.range_by)
+        n = partitions or max(
+            -(-int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // times), tasks_for(df.count() * times)
+        )
+        out = out.repartitionByRange(n, *[c for c in (*layout.partition_by, *layout.range_by) if c in df.columns])
     else:
         out = out.coalesce(1)
+    out = expand(out)
     # Counted after the exchange: its sampling would count rows before it twice.
     written = Observation()
     out = out.observe(written, F.count(F.lit(1)).alias("rows"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from journey_credit import session
 from journey_credit.operators import attribution, cleaning, journeys
+from journey_credit.plans.stages import TouchStages
+from journey_credit.sources import storage
 
 CHANNELS = ("Email", "Direct", "Display")
 
@@ -75,3 +77,15 @@ def test_journeys_are_checked_and_credited_without_sorting_their_touches(touches
     weights = attribution.credited_touches(clean.localCheckpoint())
     for joined in (clean, weights):
         assert "ShuffledHashJoin" in plan(joined) and "SortMergeJoin" not in plan(joined)
+
+
+def test_credits_fan_out_over_the_models_after_they_have_moved(example, spark, tmp_path):
+    models = attribution.builtin_models()
+    weights = attribution.model_weights(TouchStages(example).clean, models).localCheckpoint()
+    moved = []
+    expand = lambda touches: moved.append(plan(touches)) or attribution.credits_from_weights(touches, models)
+    layout = storage.LAYOUTS[storage.CREDITS_TABLE]
+    path = str(tmp_path / "credits")
+    assert storage.write_laid_out(weights, path, layout, 2, expand=expand, times=len(models)) == 35
+    assert "rangepartitioning(channel" in moved[0] and "Generate" not in moved[0]
+    assert spark.read.parquet(path).groupBy("model").count().where("count = 7").count() == 5
