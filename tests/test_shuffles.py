@@ -89,3 +89,9 @@ def test_credits_fan_out_over_the_models_after_they_have_moved(example, spark, t
     assert storage.write_laid_out(weights, path, layout, 2, expand=expand, times=len(models)) == 35
     assert "rangepartitioning(channel" in moved[0] and "Generate" not in moved[0]
     assert spark.read.parquet(path).groupBy("model").count().where("count = 7").count() == 5
+
+
+def test_texts_are_trimmed_once_each_when_touches_are_prepared(touches):
+    optimized = cleaning.prepare_touchpoints(touches)._jdf.queryExecution().optimizedPlan().toString()
+    # Once more for the position, by which the touches are dealt.
+    assert optimized.count("trim(") == len(cleaning.TEXT_COLUMNS) + 1
