@@ -95,3 +95,22 @@ def test_texts_are_trimmed_once_each_when_touches_are_prepared(touches):
     optimized = cleaning.prepare_touchpoints(touches)._jdf.queryExecution().optimizedPlan().toString()
     # Once more for the position, by which the touches are dealt.
     assert optimized.count("trim(") == len(cleaning.TEXT_COLUMNS) + 1
+
+
+def test_prepared_touches_of_a_journey_are_neighbours(touches):
+    tasks = cleaning.prepare_touchpoints(touches).select("journey_id", "touchpoint_order").rdd.glom().collect()
+    assert sum(map(len, tasks)) == 300
+    assert all(task == sorted(task) for task in tasks)
+
+
+def test_journeys_are_rolled_up_without_a_table_of_clean_touches(touches, monkeypatch):
+    # Made up: J0 becomes a long journey that breaks a rule, and one touch has no journey.
+    broken = touches.withColumn("converted", F.when(F.col("journey_id") == "J0", 7).otherwise(F.col("converted")))
+    lost = touches.where("touchpoint_id = 'J5-1'").withColumn("journey_id", F.lit(None).cast("string")).withColumn("touchpoint_id", F.lit("lost"))
+    monkeypatch.setattr(journeys, "LONG_JOURNEY", 100)
+    stages = TouchStages(broken.unionByName(lost))
+    summary = {r["journey_id"]: r["journey_path"] for r in stages.journeys.collect()}
+    assert len(summary) == 30 and set(summary.values()) == {"Direct > Display > Email > Direct > Display"}
+    assert "clean" not in vars(stages)
+    left = journeys.without_long_broken_journeys(stages.prepared, stages.facts)
+    assert left.count() == 150 and left.where("journey_id = 'J0'").isEmpty()
