@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from os.path import commonprefix
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,6 +17,8 @@ from journey_credit.llm.words import WordFinder, WordRule, WordTable, word_rule
 
 # Pairs of neighbouring tokens that a Python worker remembers between blocks.
 REMEMBERED_PAIRS = 100_000
+# Bytes at the end of a prefix that tell how long its last token can be.
+ENDING = 4
 NEVER = 1 << 60
 
 
@@ -35,7 +36,8 @@ class BytePairEncoder:
     of the prefix that they cover.  So the last token of a prefix is the one
     vocabulary entry that ends there and that merging leaves apart from the
     last token before it.  Words in sorted order visit their trie depth first;
-    the tokens of a prefix shared with the word before are already known.
+    what is known of a prefix shared with the word before is kept.  Only
+    prefixes that a possible last token of a longer one leaves over are looked at.
     """
 
     def __init__(self, tokenizer: str, rule: WordRule):
@@ -55,10 +57,10 @@ class BytePairEncoder:
             pair = self.ids[left], self.ids[right]
             self.rank[pair] = rank
             self.born.setdefault(self.ids[left + right], (rank, *pair))
-        # Bytes of the longest token that ends with these three bytes, or that is these fewer bytes.
+        # Bytes of the longest token that ends with these ``ENDING`` bytes, or that is these fewer bytes.
         self.longest: dict[bytes, int] = {}
         for token in self.ids:
-            self.longest[token[-3:]] = max(len(token), self.longest.get(token[-3:], 0))
+            self.longest[token[-ENDING:]] = max(len(token), self.longest.get(token[-ENDING:], 0))
         self.edges: tuple[dict, dict] = ({}, {})
         self.apart: dict[tuple[int, int], bool] = {}
         self.finders, self.words = WordFinder(rule), WordTable(self.encode_words)
@@ -102,19 +104,29 @@ class BytePairEncoder:
             self.apart.clear()
         token_at, reach, apart = self.ids.get, self.longest.get, self.apart
         encoded: list[list[int]] = [[]] * len(words)
-        path, last, start = b"", [-1], [0]  # for each prefix length: its last token and where that begins
+        # For each prefix length: its last token, once it is known, and where that begins or the search for it goes on.
+        path, last, start = b"", [-1], [0]
         for word, place in sorted((w.encode(), i) for i, w in enumerate(words)):
             if words[place] in self.added:
                 encoded[place] = [self.added[words[place]]]
                 continue
-            shared = len(commonprefix((path, word)))
-            del last[shared + 1 :], start[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                for begin in range(max(0, end - reach(word[max(0, end - 3) : end], 2)), end):
+            shared, size = 1, len(word) + 1
+            for old, new in zip(path, word):
+                if old != new:
+                    break
+                shared += 1
+            last[shared:] = start[shared:] = [None] * (size - shared)
+            wanted = [size - 1] if word else []
+            while wanted:
+                end = wanted[-1]
+                first = start[end]
+                if first is None:
+                    first = max(0, end - reach(word[max(0, end - ENDING) : end], ENDING - 1))
+                for begin in range(first, end):
                     token = token_at(word[begin:end])
                     if token is None:
                         continue
-                    if begin == 0:
+                    if begin == 0 or last[begin] is None:
                         break
                     pair = last[begin], token
                     fits = apart.get(pair)
@@ -122,8 +134,14 @@ class BytePairEncoder:
                         fits = apart[pair] = self.stay_apart(*pair)
                     if fits:
                         break
-                last.append(token)
-                start.append(begin)
+                else:
+                    raise ValueError(f"the vocabulary has no tokens for {word[:end]!r}")
+                start[end] = begin
+                if last[begin] is None:
+                    wanted.append(begin)
+                else:
+                    last[end] = token
+                    wanted.pop()
             path, tokens, at = word, [], len(word)
             while at:
                 tokens.append(last[at])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_boilerplate, keep_one_of_near_copies
 from journey_credit.llm import quality_classifier
-from journey_credit.llm.bpe import encode_documents, read_tokenizer, with_decoded_text
+from journey_credit.llm.bpe import BytePairEncoder, encode_documents, read_tokenizer, with_decoded_text
 from journey_credit.llm.chat import branches, conversation_digests, escaped, format_conversations, loss_texts, unescaped
 from journey_credit.llm.components import connected_components
 from journey_credit.llm.exact_dedup import exact_duplicates
@@ -26,6 +26,7 @@ from journey_credit.llm.quality_classifier import classify_quality
 from journey_credit.llm.queries import pseudonymized_documents
 from journey_credit.llm.repetition import longest_repeats, repetition_rules
 from journey_credit.llm.sharding import assign_shards, write_shards
+from journey_credit.llm.words import word_rule
 
 SCHEMA = "doc_id long, text string, source string, kept string, n string"
 
@@ -306,3 +307,18 @@ def test_encoding_equals_the_tokenizers_library(spark):
     for r in encoded.collect():
         assert r.ids == library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.text == (texts[r.doc_id] or "")
+
+
+def test_encoding_skips_prefixes_that_no_token_leaves_over():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *key):
+            self.lookups += 1
+            return super().get(*key)
+
+    bpe = BytePairEncoder(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), word_rule())
+    words = [" international", " communication", " understanding", " responsibility"]
+    bpe.ids = Counted(bpe.ids)
+    assert bpe.encode_words(words) == [[bpe.ids[w.encode()]] for w in words]
+    assert bpe.ids.lookups < sum(map(len, words)) / 2
